@@ -119,7 +119,11 @@ def period_totals(converted: DataFrame, base_year: int, current_year: int,
 
 
 def _growth(new: Column, old: Column, denominator: Column) -> Column:
-    return F.round(F.try_divide(new - old, denominator) * F.lit(100), 2).cast("double")
+    # The difference is exact in decimal; the ratio is taken in double, since
+    # decimal division at these widths keeps only six digits and rounding
+    # those again to cents could move a value across a half cent.
+    ratio = F.try_divide((new - old).cast("double"), denominator.cast("double"))
+    return F.round(ratio * F.lit(100.0), 2)
 
 
 def yoy_report(totals: DataFrame, keys: Iterable[str] = ("country",)) -> DataFrame:

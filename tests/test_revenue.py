@@ -16,9 +16,7 @@ NAMES = ["paid_sales", "paid_sales_in_usd", "revenue_period_totals", "yoy_revenu
          "yoy_revenue_all_regions", "monthly_revenue_usd", "revenue_by_product_family",
          "revenue_asof_rates", "top_buyers_by_revenue", "sales_without_rate"]
 
-# Percentages are rounded to cents; exact-decimal and double arithmetic may
-# round a value lying within a hair of a half cent differently.
-PCT_TOL = 0.0100001
+PCT_TOL = 1e-9
 
 
 @pytest.mark.parametrize("name", NAMES)
