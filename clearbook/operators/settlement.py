@@ -130,3 +130,24 @@ def order_id_from_ref(order_ref: Column) -> Column:
     """Order id of an 'OR' + digits reference; NULL for anything else."""
     digits = F.regexp_extract(order_ref, r"^OR([0-9]+)$", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
+
+
+def late_rows(settlements: DataFrame, lateness_days: int = 30) -> DataFrame:
+    """Rows that a watermarked stream of report files would find too late.
+
+    Files are taken in order of their earliest ``loaded_at``, then name. The
+    watermark in force for a file is the latest booking date of all earlier
+    files minus ``lateness_days``; a row is late when its booking date falls
+    before it. The running maximum runs over the per-file summary (one row per
+    report file), and the rows meet their file's watermark in an equi-join.
+    """
+    files = settlements.groupBy("report_file").agg(
+        F.min("loaded_at").alias("_first_loaded"), F.max("txn_date").alias("_max_txn"))
+    earlier = Window.orderBy("_first_loaded", "report_file") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    marks = files.select("report_file",
+                         F.date_sub(F.max("_max_txn").over(earlier), lateness_days)
+                         .alias("watermark"))
+    return (settlements.join(marks, "report_file")
+            .where(F.col("txn_date").isNotNull() & (F.col("txn_date") < F.col("watermark")))
+            .select("psp_ref", "report_file", "txn_date", "watermark"))
