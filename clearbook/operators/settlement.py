@@ -3,9 +3,8 @@
 Processor report files can arrive twice (a later ``_v2`` delivery of the same
 lines) and single rows can be loaded twice. The *chosen delivery* of a
 ``psp_ref`` is its row with the latest ``loaded_at``, then the greatest
-``report_file``; exact repeats collapse into it. It is picked with a max over
-a struct in a hash aggregate, which pre-aggregates inside each task, so the
-choice costs one shuffle keyed by ``psp_ref`` and never sorts.
+``report_file``; exact repeats collapse into it. It is picked with a row
+number over ``psp_ref``, which costs one shuffle keyed by ``psp_ref``.
 """
 
 from __future__ import annotations
@@ -34,12 +33,16 @@ def _rule_checks() -> list[tuple[str, Column]]:
 
 
 def latest_delivery(settlements: DataFrame) -> DataFrame:
-    """One row per ``psp_ref``: its latest delivery (loaded_at, then report_file)."""
-    others = [c for c in SETTLEMENT_COLUMNS if c not in ("psp_ref", "loaded_at", "report_file")]
-    best = F.max(F.struct("loaded_at", "report_file", *others)).alias("_d")
-    return (settlements.groupBy("psp_ref").agg(best)
-            .select("psp_ref", *[F.col(f"_d.{c}").alias(c) for c in SETTLEMENT_COLUMNS
-                                 if c != "psp_ref"])
+    """One row per ``psp_ref``: its latest delivery (loaded_at, then report_file).
+
+    One shuffle keyed by ``psp_ref`` and a sort within each partition; a key
+    has only a handful of deliveries, and rows tied on both ordering columns
+    are exact copies, so whichever is kept is the same row.
+    """
+    w = Window.partitionBy("psp_ref").orderBy(F.col("loaded_at").desc_nulls_last(),
+                                              F.col("report_file").desc_nulls_last())
+    return (settlements.withColumn("_pick", F.row_number().over(w))
+            .where(F.col("_pick") == 1)
             .select(*SETTLEMENT_COLUMNS))
 
 
@@ -69,15 +72,14 @@ def late_lines(settlements: DataFrame, days: int = 14) -> DataFrame:
     The first report of a ``psp_ref`` is its row with the earliest
     ``loaded_at``, then the greatest ``report_file``.
     """
-    key = F.struct((-F.unix_micros("loaded_at")).alias("k1"), F.col("report_file").alias("k2"))
-    first = F.max_by(F.struct("merchant_account", "batch_number", "record_type", "txn_date",
-                              "loaded_at"), key).alias("_f")
-    firsts = settlements.groupBy("psp_ref").agg(first).select("psp_ref", "_f.*")
-    lag = F.datediff(utc_date(F.col("loaded_at")), F.col("txn_date"))
+    w = Window.partitionBy("psp_ref").orderBy(F.col("loaded_at").asc_nulls_last(),
+                                              F.col("report_file").desc_nulls_last())
+    firsts = settlements.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+    first_loaded = utc_date(F.col("loaded_at"))
+    lag = F.datediff(first_loaded, F.col("txn_date"))
     return (firsts.where(F.col("txn_date").isNotNull() & (lag > days))
             .select("psp_ref", "merchant_account", "batch_number", "record_type", "txn_date",
-                    utc_date(F.col("loaded_at")).alias("first_loaded"),
-                    lag.alias("lag_days")))
+                    first_loaded.alias("first_loaded"), lag.alias("lag_days")))
 
 
 def refunds_exceeding(deliveries: DataFrame) -> DataFrame:

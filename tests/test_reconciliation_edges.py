@@ -199,3 +199,15 @@ def test_batch_run_writes_every_report_and_replaces_on_rerun(spark, root, tmp_pa
     folder = f"{out}/merchant_account={merchant}/batch_number={batch}"
     for name, n in first.items():
         assert spark.read.parquet(f"{folder}/{name}").count() == n
+
+
+def test_reports_read_the_partitioned_shared_ledger(spark, root, tmp_path):
+    path = rc.write_ledger_table(spark, root, str(tmp_path / "ledger"))
+    for name in rc.BATCH_REPORTS:
+        for merchant, batch in (("KestrelEUR", 139), ("KestrelAmericasUSD", 141)):
+            a = getattr(rc, name)(spark, root, merchant, batch)
+            b = getattr(rc, name)(spark, root, merchant, batch, ledger_path=path)
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    plan = rc.batch_mismatched_or_missing(spark, root, ledger_path=path) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(merchant_account" in plan
