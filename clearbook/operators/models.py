@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearbook.functions.columns import month_start
-from clearbook.operators.revenue import with_asof_rate
+from clearbook.operators.revenue import usd_of, with_asof_rate
 from clearbook.operators.settlement import order_id_from_ref
 
 
@@ -37,10 +37,10 @@ def monthly_country_revenue(paid: DataFrame, buyers: DataFrame, countries: DataF
     geo = buyers.select("buyer_id", "country_id").join(
         countries.select("country_id", F.col("country_name").alias("country")), "country_id")
     lines = with_asof_rate(paid.join(geo, "buyer_id"), clean, F.col("clean_currency"))
-    usd = F.coalesce(F.col("amount_total"), F.lit(0)) / F.col("rate")
+    usd = usd_of(F.coalesce(F.col("amount_total"), F.lit(0)), F.col("rate"))
     return (lines.where(F.col("rate").isNotNull())
             .groupBy("country", month_start(F.col("exec_date")).alias("month_start"))
-            .agg(F.sum(usd).cast("double").alias("usd_amount")))
+            .agg(F.sum(usd).alias("usd_amount")))
 
 
 def forecast_revenue(monthly: DataFrame, last_month: dt.date, horizon: int = 3,

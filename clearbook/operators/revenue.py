@@ -7,9 +7,12 @@ shuffled once. Products, countries and rates are small reference tables that
 Spark broadcasts under its size threshold; AQE splits the big reseller's
 skewed partition when orders meet buyers.
 
-Money stays decimal until the end: a line's dollar amount is
-``amount_total / rate`` in decimal arithmetic, sums are exact and do not depend
-on task order, and only the published columns are cast to double.
+Local-currency money stays decimal and its sums are exact. A line's dollar
+amount is ``amount_total / rate`` in double precision: the ratio has no exact
+decimal form anyway, the published dollar figures are floored or rounded from
+it, and double arithmetic keeps the conversion inside fixed-width, code-
+generated aggregation (wide decimals fall back to arbitrary-precision objects,
+measured at more than twice the cost).
 """
 
 from __future__ import annotations
@@ -60,12 +63,17 @@ def same_day_raw_rates(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach every raw rate row of the line's currency and day (as stored).
 
     NULL and zero rates drop the line; repeated rate rows repeat it. Adds
-    ``rate`` and the exact decimal ``usd_exact``.
+    ``rate`` and the line's dollar amount ``usd``.
     """
     r = (rates.where(F.col("rate").isNotNull() & (F.col("rate") != 0))
          .select(F.col("rate_date").alias("exec_date"), "currency", "rate"))
     return (sales.join(r, ["exec_date", "currency"])
-            .withColumn("usd_exact", F.col("amount_total") / F.col("rate")))
+            .withColumn("usd", usd_of(F.col("amount_total"), F.col("rate"))))
+
+
+def usd_of(amount: Column, rate: Column) -> Column:
+    """Dollar value of a local amount at a rate of local units per dollar."""
+    return amount.cast("double") / rate.cast("double")
 
 
 def with_clean_rate(lines: DataFrame, clean: DataFrame, currency: Column) -> DataFrame:
@@ -109,19 +117,19 @@ def _year_sum(value: str, year_col: Column, year: int) -> Column:
 
 def period_totals(converted: DataFrame, base_year: int, current_year: int,
                   by: Iterable[str] = ("country",)) -> DataFrame:
-    """Exact USD and local totals for the base and current year, side by side."""
+    """USD and exact local totals for the base and current year, side by side."""
     y = F.year("exec_date")
     return converted.groupBy(*by).agg(
-        _year_sum("usd_exact", y, base_year).alias("usd_base"),
-        _year_sum("usd_exact", y, current_year).alias("usd_current"),
+        _year_sum("usd", y, base_year).alias("usd_base"),
+        _year_sum("usd", y, current_year).alias("usd_current"),
         _year_sum("amount_total", y, base_year).alias("local_base"),
         _year_sum("amount_total", y, current_year).alias("local_current"))
 
 
 def _growth(new: Column, old: Column, denominator: Column) -> Column:
-    # The difference is exact in decimal; the ratio is taken in double, since
-    # decimal division at these widths keeps only six digits and rounding
-    # those again to cents could move a value across a half cent.
+    # The difference is exact; the ratio is taken in double, since decimal
+    # division at these widths keeps only six digits and rounding those again
+    # to cents could move a value across a half cent.
     ratio = F.try_divide((new - old).cast("double"), denominator.cast("double"))
     return F.round(ratio * F.lit(100.0), 2)
 
@@ -157,7 +165,7 @@ def consecutive_year_totals(converted: DataFrame, first_current: int, last_curre
     """
     keys = list(keys)
     yearly = (converted.groupBy(*keys, F.year("exec_date").alias("_year"))
-              .agg(F.sum("usd_exact").alias("_usd"), F.sum("amount_total").alias("_local")))
+              .agg(F.sum("usd").alias("_usd"), F.sum("amount_total").alias("_local")))
     roles = F.explode(F.array(
         F.struct(F.col("_year").alias("current_year"), F.lit(True).alias("_is_current")),
         F.struct((F.col("_year") + 1).alias("current_year"), F.lit(False).alias("_is_current"))))
@@ -184,7 +192,7 @@ def paid_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def _usd_sum() -> Column:
     rate = F.col("rate")
     amount = F.coalesce(F.col("amount_total"), F.lit(0))
-    return F.coalesce(F.sum(F.when(rate.isNotNull(), amount / rate)), F.lit(0)).cast("double")
+    return F.coalesce(F.sum(F.when(rate.isNotNull(), usd_of(amount, rate))), F.lit(0.0))
 
 
 def _unconverted() -> Column:

@@ -40,7 +40,7 @@ def paid_sales_in_usd(spark: SparkSession, root: str, region: str = "ROW",
                       months: Iterable[int] = H1) -> DataFrame:
     """Paid lines converted to US dollars at every same-day rate row of their currency."""
     return _converted(spark, root, region, years, months).select(
-        *V.SALE_COLUMNS, "rate", F.col("usd_exact").cast("double").alias("amount_usd"))
+        *V.SALE_COLUMNS, "rate", F.col("usd").alias("amount_usd"))
 
 
 def revenue_period_totals(spark: SparkSession, root: str, region: str = "ROW",

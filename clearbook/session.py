@@ -7,7 +7,6 @@ point at shared storage; only a local master gets a private fallback folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,14 +82,3 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_root(spark)}/output"
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, if it is one."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

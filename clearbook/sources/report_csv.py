@@ -15,8 +15,6 @@ quotes, NULL for missing values and M/d/yyyy dates.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,7 +117,3 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
            .option("multiLine", True).option("encoding", "UTF-8")
            .csv(path))
     return raw.select([_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
-
-
-def unique_folder(base: str, prefix: str) -> str:
-    return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:8]}"

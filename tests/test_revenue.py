@@ -74,7 +74,7 @@ def test_same_day_conversion_drops_zero_and_repeats_duplicates(spark):
          (dt.date(2019, 1, 4), "EUR", Decimal("0.8")),
          (dt.date(2019, 1, 4), "EUR", Decimal("0.8"))],
         "rate_date date, currency string, rate decimal(12,6)")
-    out = sorted((r.order_id, float(r.usd_exact))
+    out = sorted((r.order_id, r.usd)
                  for r in V.same_day_raw_rates(sales, rates).collect())
     assert out == [(1, 20.0), (3, 12.5), (3, 12.5)]
 
