@@ -80,9 +80,8 @@ def untagged_postings_both_measures(ledger: DataFrame) -> DataFrame:
 def auto_match_postings(differences: DataFrame, postings: DataFrame) -> DataFrame:
     """Assign postings to differences one to one: same order and amount, nearest date.
 
-    Candidates meet in an equi-join on order and amount (the posting measure
-    follows the difference's merchant), so only plausible pairs exist. The
-    assignment is the greedy one in order of date distance (ties: earlier
+    Candidates meet in equi-joins on order and amount, so only plausible
+    pairs are ever formed. The assignment is the greedy one in order of date distance (ties: earlier
     posting, lower document id, then the difference key): each round accepts
     every candidate pair that is the best choice of both its difference and
     its posting, then removes both from play. The greedy pass would accept
@@ -95,13 +94,21 @@ def auto_match_postings(differences: DataFrame, postings: DataFrame) -> DataFram
                            "open_amount")
     p = postings.select("transaction_id", "order_ref", "posting_date", "base_amount",
                         "doc_amount")
-    measure = F.when(F.col("merchant_account") == F.lit(USD_MERCHANT), F.col("base_amount")) \
-        .otherwise(F.col("doc_amount"))
-    candidates = (d.join(p, "order_ref")
-                  .where(measure == F.col("open_amount"))
-                  .withColumn("day_gap", F.abs(F.datediff("posting_date", "txn_date")))
-                  .withColumn("posting_amount", measure)
-                  .drop("base_amount", "doc_amount"))
+    # The posting measure follows the difference's merchant, so US dollar and
+    # other differences meet the postings in two equi-joins on (order, amount):
+    # only same-amount pairs are ever formed, even for an order with many lines.
+    usd = F.col("merchant_account") == F.lit(USD_MERCHANT)
+    by_base = d.where(usd).join(
+        p.withColumnRenamed("base_amount", "posting_amount").drop("doc_amount"),
+        (d["order_ref"] == p["order_ref"]) & (d["open_amount"] == F.col("posting_amount")))
+    by_doc = d.where(~usd | F.col("merchant_account").isNull()).join(
+        p.withColumnRenamed("doc_amount", "posting_amount").drop("base_amount"),
+        (d["order_ref"] == p["order_ref"]) & (d["open_amount"] == F.col("posting_amount")))
+    cols = [d["merchant_account"], d["batch_number"], d["order_ref"], d["txn_date"],
+            d["open_amount"], F.col("transaction_id"), F.col("posting_date"),
+            F.col("posting_amount")]
+    candidates = (by_base.select(*cols).unionByName(by_doc.select(*cols))
+                  .withColumn("day_gap", F.abs(F.datediff("posting_date", "txn_date"))))
     diff_key = ["merchant_account", "batch_number", "order_ref", "txn_date"]
     order: list[Column] = [F.col("day_gap"), F.col("posting_date"), F.col("transaction_id"),
                            F.col("merchant_account"), F.col("batch_number"), F.col("txn_date")]
@@ -116,13 +123,19 @@ def auto_match_postings(differences: DataFrame, postings: DataFrame) -> DataFram
         accepted = ranked.where((F.col("_by_diff") == 1) & (F.col("_by_post") == 1)) \
             .drop("_by_diff", "_by_post").checkpoint()
         matched_parts.append(accepted)
+        taken = accepted.select(*[F.col(k).alias(f"_t_{k}") for k in diff_key])
+        same_key = None
+        for k in diff_key:
+            c = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+            same_key = c if same_key is None else same_key & c
         remaining = (remaining
-                     .join(accepted.select(*diff_key), diff_key, "left_anti")
+                     .join(taken, same_key, "left_anti")
                      .join(accepted.select("transaction_id"), "transaction_id", "left_anti")
                      .checkpoint())
     if not matched_parts:
-        return candidates.where(F.lit(False)).select(*diff_key, "open_amount", "transaction_id",
-                                          "posting_date", "posting_amount", "day_gap")
+        return candidates.where(F.lit(False)).select(
+            *diff_key, "open_amount", "transaction_id", "posting_date", "posting_amount",
+            "day_gap")
     out = matched_parts[0]
     for part in matched_parts[1:]:
         out = out.unionByName(part)

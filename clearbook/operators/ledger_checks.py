@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearbook.functions.columns import month_start
+from clearbook.operators.joins import anti_join_keeping_null_keys
 from clearbook.operators.ledger import (CLEARING_ACCOUNTS, HOLDING_ACCOUNTS, POSTING_KEYS,
                                         measure_for_line, posting_rows, untagged)
 
@@ -93,7 +94,8 @@ def ledger_without_settlement(settlements: DataFrame, ledger: DataFrame) -> Data
     lines = _clearing(ledger).where(F.col("merchant_account").isNotNull())
     postings = posting_rows(lines, measure_for_line())
     reported = settlements.select("merchant_account", "order_ref", "txn_date")
-    return (postings.join(reported, ["merchant_account", "order_ref", "txn_date"], "left_anti")
+    return (anti_join_keeping_null_keys(postings, reported,
+                                        ["merchant_account", "order_ref", "txn_date"])
             .select(*POSTING_KEYS, "amount")
             .orderBy("transaction_id", "account_id", "subsidiary_id"))
 
@@ -119,9 +121,12 @@ def date_shifted_postings(settlements: DataFrame, ledger: DataFrame,
     The match is an equi-join on merchant, order and amount with a date-range
     condition, so only same-order, same-amount candidates ever meet.
     """
-    s = (settlements.groupBy("merchant_account", "order_ref", "txn_date")
+    # A NULL order or date can never pair, so such keys are dropped up front.
+    known = F.col("order_ref").isNotNull() & F.col("txn_date").isNotNull()
+    s = (settlements.where(known).groupBy("merchant_account", "order_ref", "txn_date")
          .agg(F.sum("gross").alias("amount")))
-    p = (_clearing(ledger).where(F.col("merchant_account").isNotNull())
+    p = (_clearing(ledger).where(F.col("merchant_account").isNotNull()
+                                 & F.col("order_ref").isNotNull() & F.col("tran_date").isNotNull())
          .groupBy("merchant_account", "order_ref", F.col("tran_date").alias("txn_date"))
          .agg(F.sum(measure_for_line()).alias("amount")))
     unmatched = s.join(p.select("merchant_account", "order_ref", "txn_date"),
