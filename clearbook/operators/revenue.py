@@ -22,9 +22,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearbook.functions.columns import clean_currency, date_in_periods, month_start
+from clearbook.functions.columns import (bounded_broadcast, clean_currency, date_in_periods,
+                                         month_start)
 from clearbook.operators import fx as X
 
+#: Rate tables (currencies x days) up to this many rows are broadcast to the
+#: sales side: all lines of one currency and day share a join key, so a shuffle
+#: join would pile a busy day's sales into one task. Larger rate tables fall
+#: back to a shuffle join, where AQE splits such hot partitions.
+RATE_ROWS_LIMIT = 5_000_000
+
 SALE_COLUMNS = ["order_id", "product_id", "country", "exec_date", "currency", "amount_total"]
 
 
@@ -67,7 +74,7 @@ def same_day_raw_rates(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """
     r = (rates.where(F.col("rate").isNotNull() & (F.col("rate") != 0))
          .select(F.col("rate_date").alias("exec_date"), "currency", "rate"))
-    return (sales.join(r, ["exec_date", "currency"])
+    return (sales.join(bounded_broadcast(r, RATE_ROWS_LIMIT), ["exec_date", "currency"])
             .withColumn("usd", usd_of(F.col("amount_total"), F.col("rate"))))
 
 
@@ -78,8 +85,9 @@ def usd_of(amount: Column, rate: Column) -> Column:
 
 def with_clean_rate(lines: DataFrame, clean: DataFrame, currency: Column) -> DataFrame:
     """Left-attach the clean same-day rate of ``currency`` (``rate`` NULL if none)."""
-    r = clean.select(F.col("rate_date").alias("_rate_day"),
-                     F.col("currency").alias("_rate_currency"), "rate")
+    r = bounded_broadcast(clean.select(F.col("rate_date").alias("_rate_day"),
+                                       F.col("currency").alias("_rate_currency"), "rate"),
+                          RATE_ROWS_LIMIT)
     return lines.join(r, (F.col("exec_date") == F.col("_rate_day"))
                       & (currency == F.col("_rate_currency")), "left") \
         .drop("_rate_day", "_rate_currency")
@@ -100,6 +108,8 @@ def with_asof_rate(lines: DataFrame, clean: DataFrame, currency: Column) -> Data
             .agg(F.max(F.struct("rate_date", "rate")).alias("_l"))
             .select("_last_currency", F.col("_l.rate_date").alias("_last_day"),
                     F.col("_l.rate").alias("_last_rate")))
+    cal = bounded_broadcast(cal, RATE_ROWS_LIMIT)
+    last = bounded_broadcast(last, RATE_ROWS_LIMIT)
     joined = (lines
               .join(cal, (currency == F.col("_rate_currency"))
                     & (F.col("exec_date") == F.col("_rate_day")), "left")

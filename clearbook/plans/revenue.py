@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearbook.functions.columns import bounded_broadcast
 from clearbook.operators import fx as X
 from clearbook.operators import revenue as V
 from clearbook.sources.tables import Tables
@@ -120,7 +121,8 @@ def sales_without_rate(spark: SparkSession, root: str) -> DataFrame:
     sales = _sales(t, None, None, range(1, 13))
     usable = (t.fx_rates.where(F.col("rate").isNotNull() & (F.col("rate") != 0))
               .select(F.col("rate_date").alias("exec_date"), "currency"))
-    return sales.join(usable, ["exec_date", "currency"], "left_anti") \
+    return sales.join(bounded_broadcast(usable, V.RATE_ROWS_LIMIT), ["exec_date", "currency"],
+                      "left_anti") \
         .select("order_id", "line_no", "currency", "exec_date", "amount_total")
 
 
