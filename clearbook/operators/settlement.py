@@ -153,3 +153,32 @@ def late_rows(settlements: DataFrame, lateness_days: int = 30) -> DataFrame:
     return (settlements.join(marks, "report_file")
             .where(F.col("txn_date").isNotNull() & (F.col("txn_date") < F.col("watermark")))
             .select("psp_ref", "report_file", "txn_date", "watermark"))
+
+
+def chargeback_rates(deliveries: DataFrame) -> DataFrame:
+    """Monthly share of settled payments that received a chargeback.
+
+    Per merchant account, month of the payment's booking date and payment
+    method: settled payments, payments with at least one chargeback line
+    referring to them, payments whose chargeback was reversed, and the rate.
+    Chargebacks are attached with a semi-join on the payment reference, so a
+    payment counts once however many chargeback lines it has.
+    """
+    payments = deliveries.where(F.col("record_type") == "Settled").select(
+        "psp_ref", "merchant_account", "payment_method",
+        F.trunc("txn_date", "month").alias("month_start"))
+    chargebacks = deliveries.where(F.col("record_type") == "Chargeback") \
+        .select(F.col("psp_ref").alias("_cb_ref"), F.col("original_ref").alias("psp_ref"))
+    reversed_refs = deliveries.where(F.col("record_type") == "ChargebackReversed") \
+        .select(F.col("original_ref").alias("_cb_ref"))
+    charged = chargebacks.select("psp_ref").distinct().withColumn("_charged", F.lit(1))
+    reversed_payments = (chargebacks.join(reversed_refs, "_cb_ref", "left_semi")
+                         .select("psp_ref").distinct().withColumn("_reversed", F.lit(1)))
+    marked = (payments.join(charged, "psp_ref", "left")
+              .join(reversed_payments, "psp_ref", "left"))
+    return (marked.groupBy("merchant_account", "month_start", "payment_method")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.count("_charged").alias("charged_back"),
+                 F.count("_reversed").alias("reversed"))
+            .withColumn("chargeback_rate",
+                        F.col("charged_back").cast("double") / F.col("payments").cast("double")))

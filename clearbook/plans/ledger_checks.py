@@ -13,7 +13,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearbook.operators import fx as X
 from clearbook.operators import ledger_checks as K
+from clearbook.operators import revenue as V
 from clearbook.plans.reconciliation import LEDGER_LINES_ENRICHED_SQL, ledger_table
 from clearbook.sources.tables import Tables, read_table
 
@@ -77,6 +79,24 @@ def untagged_backlog(spark: SparkSession, root: str) -> DataFrame:
     return K.untagged_backlog(ledger_table(Tables(spark, root)))
 
 
+def ledger_lines_in_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Every joined ledger line with its base-currency amount in US dollars.
+
+    Each line converts at the clean rate of its subsidiary's base currency on
+    the latest rate day on or before the document date, so the whole group
+    can be reported in one currency. Lines without a date or an earlier rate
+    keep a NULL rate and dollar amount.
+    """
+    t = Tables(spark, root)
+    lines = ledger_table(t).select("transaction_id", "line_id", "subsidiary_id",
+                                   "base_currency", F.col("tran_date").alias("exec_date"),
+                                   "amount")
+    converted = V.with_asof_rate(lines, X.clean_rates(t.fx_rates), F.col("base_currency"))
+    return converted.select("transaction_id", "line_id", "subsidiary_id", "base_currency",
+                            F.col("exec_date").alias("tran_date"), "amount", "rate",
+                            V.usd_of(F.col("amount"), F.col("rate")).alias("amount_usd"))
+
+
 DEFAULT_CHANGES_AFTER = dt.datetime(2020, 6, 30, tzinfo=dt.timezone.utc)
 
 
@@ -251,3 +271,16 @@ GROUP BY ALL
 LEDGER_CHANGES_SINCE_SQL = """
 SELECT * FROM ledger_docs WHERE last_modified > TIMESTAMPTZ '2020-06-30 00:00:00+00'
 """
+
+LEDGER_LINES_IN_USD_SQL = f"""
+WITH {_LEDGER},
+r AS (SELECT rate_date, currency, rate FROM (
+        SELECT *, row_number() OVER (PARTITION BY currency, rate_date
+                                     ORDER BY published_at DESC, rate DESC) AS rn
+        FROM fx_rates WHERE rate IS NOT NULL AND rate > 0) WHERE rn = 1)
+SELECT l.transaction_id, l.line_id, l.subsidiary_id, l.base_currency, l.tran_date, l.amount,
+       x.rate, CAST(l.amount AS DOUBLE) / CAST(x.rate AS DOUBLE) AS amount_usd
+FROM ledger l LEFT JOIN LATERAL (
+  SELECT r.rate FROM r WHERE r.currency = l.base_currency AND r.rate_date <= l.tran_date
+  ORDER BY r.rate_date DESC LIMIT 1) x ON true
+"""

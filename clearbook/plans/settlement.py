@@ -82,6 +82,11 @@ def payment_amount_check(spark: SparkSession, root: str) -> DataFrame:
                                   t.order_lines)
 
 
+def chargeback_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly chargeback rate per merchant account and payment method."""
+    return T.chargeback_rates(T.latest_delivery(_settlements(spark, root)))
+
+
 _DELIVERIES = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY psp_ref
@@ -157,3 +162,20 @@ FROM p JOIN sales_orders o ON o.order_id = p.order_id
 LEFT JOIN t ON t.order_id = p.order_id
 WHERE p.gross IS NULL OR t.order_total IS NULL OR p.gross <> t.order_total
 """
+
+CHARGEBACK_RATES_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+p AS (SELECT psp_ref, merchant_account, payment_method,
+             CAST(date_trunc('month', txn_date) AS DATE) AS month_start
+      FROM d WHERE record_type = 'Settled'),
+cb AS (SELECT psp_ref AS cb_ref, original_ref FROM d WHERE record_type = 'Chargeback'),
+rv AS (SELECT original_ref AS cb_ref FROM d WHERE record_type = 'ChargebackReversed')
+SELECT merchant_account, month_start, payment_method, count(*) AS payments,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM cb WHERE cb.original_ref = p.psp_ref))
+         AS charged_back,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM cb JOIN rv ON rv.cb_ref = cb.cb_ref
+                                      WHERE cb.original_ref = p.psp_ref)) AS reversed,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM cb WHERE cb.original_ref = p.psp_ref))
+            AS DOUBLE) / count(*) AS chargeback_rate
+FROM p GROUP BY merchant_account, month_start, payment_method
+"""

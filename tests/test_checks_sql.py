@@ -27,6 +27,7 @@ CASES = [
     (lc, "date_shifted_postings"), (lc, "split_postings"), (lc, "untagged_backlog"),
     (lc, "ledger_changes_since"),
     (sl, "sales_order_quarantine"), (sl, "order_lines_distinct"),
+    (st, "chargeback_rates"), (lc, "ledger_lines_in_usd"),
 ]
 
 
