@@ -113,8 +113,9 @@ def ledger_sync_job(spark: SparkSession, root: str, copy_dir: str,
     """Upsert the documents edited since the last run into a reporting copy.
 
     The copy lives in numbered versions under ``copy_dir``; a small JSON
-    marker written after each version records the version and the upper
-    bound of the window it covers, so a restart continues from that bound.
+    marker written after each version records the version, the upper bound
+    of the window it covers and where that window's extract was written, so a
+    restart continues from that bound.
     A run that dies before writing its marker leaves the previous version
     current and is simply repeated. The first run seeds the copy with the
     documents edited up to ``initial_after``.
@@ -131,12 +132,15 @@ def ledger_sync_job(spark: SparkSession, root: str, copy_dir: str,
     bound = until or docs.agg(F.max("last_modified")).first()[0] or after
     if bound.tzinfo is None:
         bound = bound.replace(tzinfo=dt.timezone.utc)
-    extract = K.changes_since(docs, after, bound)
+    nxt = version + 1
+    # The extract is written first, so the merge reads a fixed set of rows.
+    extract_path = f"{out}/extracts/v{nxt}"
+    K.changes_since(docs, after, bound).write.mode("overwrite").parquet(extract_path)
+    extract = spark.read.parquet(extract_path)
     merged = current.join(extract.select("transaction_id"), "transaction_id", "left_anti") \
         .unionByName(extract)
-    nxt = version + 1
     merged.write.mode("overwrite").parquet(f"{out}/v{nxt}")
-    marker = {"version": nxt, "until": bound.isoformat()}
+    marker = {"version": nxt, "until": bound.isoformat(), "extract": extract_path}
     _write_marker(spark, out, marker)
     return marker
 
