@@ -47,8 +47,8 @@ def all_batches_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, s
     comparison = spark.read.parquet(staged)
     paths = {"summary": f"{out}/summary", "differences": f"{out}/differences"}
     K.all_batches_summary(comparison).write.mode("overwrite").parquet(paths["summary"])
-    K.all_batches_differences(comparison).write.mode("overwrite") \
-        .partitionBy("merchant_account").parquet(paths["differences"])
+    K.all_batches_differences(comparison).hint("rebalance", "merchant_account") \
+        .write.mode("overwrite").partitionBy("merchant_account").parquet(paths["differences"])
     return paths
 
 

@@ -78,8 +78,8 @@ def yoy_revenue_all_regions(spark: SparkSession, root: str, first_current: int =
 
 def write_yoy_all_regions(spark: SparkSession, root: str, out_path: str) -> str:
     """Write the all-regions report as a table partitioned by region."""
-    yoy_revenue_all_regions(spark, root).write.mode("overwrite").partitionBy("region") \
-        .parquet(out_path)
+    yoy_revenue_all_regions(spark, root).hint("rebalance", "region").write.mode("overwrite") \
+        .partitionBy("region").parquet(out_path)
     return out_path
 
 
