@@ -64,6 +64,13 @@ def measure_for_line() -> Column:
         .otherwise(F.col("amount_foreign"))
 
 
+def measure_currency_for_line() -> Column:
+    """Currency of ``measure_for_line``: the base currency for the US dollar
+    merchant account, the document currency otherwise."""
+    return F.when(F.col("merchant_account") == F.lit(USD_MERCHANT), F.col("base_currency")) \
+        .otherwise(F.col("currency"))
+
+
 def enrich_ledger(lines: DataFrame, docs: DataFrame, accounts: DataFrame,
                   subsidiaries: DataFrame) -> DataFrame:
     """Ledger lines with header, account and subsidiary columns, each key once.

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearbook.functions.columns import month_start
 from clearbook.operators.joins import anti_join_keeping_null_keys
 from clearbook.operators.ledger import (CLEARING_ACCOUNTS, HOLDING_ACCOUNTS, POSTING_KEYS,
-                                        measure_for_line, posting_rows, untagged)
+                                        measure_currency_for_line, measure_for_line,
+                                        posting_rows, untagged)
+from clearbook.operators.revenue import usd_of, with_asof_rate
 
 BATCH_KEYS = ["merchant_account", "batch_number"]
 
@@ -24,44 +26,55 @@ def _clearing(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("account_number").isin(list(CLEARING_ACCOUNTS)))
 
 
-def all_batches_comparison(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
+def all_batches_comparison(settlements: DataFrame, ledger: DataFrame,
+                           by_currency: bool = False) -> DataFrame:
     """Settlement and tagged ledger totals of every batch and key, fully matched.
 
     Keys pair when merchant, batch, order and date are all equal (NULL never
     pairs). Amounts are exact on both sides. Adds ``status``: 'equal',
-    'differing', 'settlement_only' or 'ledger_only'.
+    'differing', 'settlement_only' or 'ledger_only'. With ``by_currency`` the
+    currency (the settlement lines', the ledger measure's) is one more key
+    column, so amounts in different currencies never net, and the output
+    carries it as ``currency``.
     """
-    s = (settlements.groupBy("merchant_account", "batch_number", "order_ref", "txn_date")
+    s_cur = [F.col("currency").alias("s_currency")] if by_currency else []
+    l_cur = [measure_currency_for_line().alias("l_currency")] if by_currency else []
+    s = (settlements.groupBy("merchant_account", "batch_number", "order_ref", "txn_date", *s_cur)
          .agg(F.sum("gross").alias("settlement_amount"))
          .select(F.col("merchant_account").alias("s_merchant"),
                  F.col("batch_number").alias("s_batch"),
                  F.col("order_ref").alias("settlement_ref"),
                  F.col("txn_date").alias("settlement_date"), "settlement_amount",
-                 F.lit(True).alias("_in_s")))
+                 *(["s_currency"] if by_currency else []), F.lit(True).alias("_in_s")))
     le = (_clearing(ledger)
           .where(F.col("merchant_account").isNotNull() & F.col("batch_number").isNotNull())
-          .groupBy("merchant_account", "batch_number", "order_ref", "tran_date")
+          .groupBy("merchant_account", "batch_number", "order_ref", "tran_date", *l_cur)
           .agg(F.sum(measure_for_line()).alias("ledger_amount"))
           .select(F.col("merchant_account").alias("l_merchant"),
                   F.col("batch_number").alias("l_batch"),
                   F.col("order_ref").alias("ledger_ref"),
                   F.col("tran_date").alias("ledger_date"), "ledger_amount",
-                  F.lit(True).alias("_in_l")))
+                  *(["l_currency"] if by_currency else []), F.lit(True).alias("_in_l")))
     cond = ((F.col("s_merchant") == F.col("l_merchant")) & (F.col("s_batch") == F.col("l_batch"))
             & (F.col("settlement_ref") == F.col("ledger_ref"))
             & (F.col("settlement_date") == F.col("ledger_date")))
+    if by_currency:
+        cond = cond & (F.col("s_currency") == F.col("l_currency"))
     joined = s.join(le, cond, "full")
     paired = F.col("_in_s").isNotNull() & F.col("_in_l").isNotNull()
     status = (F.when(paired & (F.col("settlement_amount") == F.col("ledger_amount")), "equal")
               .when(paired, "differing")
               .when(F.col("_in_s").isNotNull(), "settlement_only")
               .otherwise("ledger_only"))
-    merchant = F.when(F.col("_in_s").isNotNull(), F.col("s_merchant")).otherwise(F.col("l_merchant"))
-    batch = F.when(F.col("_in_s").isNotNull(), F.col("s_batch")).otherwise(F.col("l_batch"))
+
+    def side(s_name: str, l_name: str) -> Column:
+        return F.when(F.col("_in_s").isNotNull(), F.col(s_name)).otherwise(F.col(l_name))
+    currency = [side("s_currency", "l_currency").alias("currency")] if by_currency else []
     return joined.select(
-        merchant.alias("merchant_account"), batch.alias("batch_number"),
+        side("s_merchant", "l_merchant").alias("merchant_account"),
+        side("s_batch", "l_batch").alias("batch_number"),
         "settlement_ref", "settlement_date", "settlement_amount",
-        "ledger_ref", "ledger_date", "ledger_amount", status.alias("status"))
+        "ledger_ref", "ledger_date", "ledger_amount", status.alias("status"), *currency)
 
 
 def all_batches_differences(comparison: DataFrame) -> DataFrame:
@@ -178,3 +191,65 @@ def changes_since(docs: DataFrame, after: dt.datetime, until: dt.datetime | None
     if until is not None:
         cond = cond & (F.col("last_modified") <= F.lit(until))
     return docs.where(cond)
+
+
+def _open_amount() -> Column:
+    status = F.col("status")
+    return (F.when(status == "settlement_only", F.col("settlement_amount"))
+            .when(status == "ledger_only", -F.col("ledger_amount"))
+            .otherwise(F.col("settlement_amount") - F.col("ledger_amount")))
+
+
+def revalue_open_differences(comparison: DataFrame, clean: DataFrame) -> DataFrame:
+    """Month-end revaluation of the open differences of every batch, in US dollars.
+
+    ``comparison`` is ``all_batches_comparison(..., by_currency=True)``. A key
+    that is not 'equal' is open; its amount is the settlement total minus the
+    ledger total (a missing side counts as nothing) in its currency. It is
+    booked in the month of its date at the clean rate of the latest day on or
+    before that date. For each merchant account and currency, every month end
+    from the first booked month to the last gets the running count of open
+    keys, the running open amount, its dollar value as booked, its value at the
+    month-end rate and the difference of the two: the unrealised currency gain
+    (negative for a loss).
+
+    Keys without a date have no month and are left out. Keys with a NULL
+    total on a present side, or no rate on or before their date, count in
+    ``unvalued_keys`` and add no amount. The comparison is read once and
+    reduced to one row per account, currency and month; months without new
+    keys are generated from the preceding month's row, and the running sums
+    are windows partitioned by account and currency over those small rows.
+    """
+    keys = ["merchant_account", "currency"]
+    booked = with_asof_rate(
+        comparison.where(F.col("status") != "equal").select(
+            *keys, F.coalesce("settlement_date", "ledger_date").alias("exec_date"),
+            _open_amount().alias("open_amount"))
+        .where(F.col("exec_date").isNotNull()),
+        clean, F.col("currency"))
+    valued = F.col("open_amount").isNotNull() & F.col("rate").isNotNull()
+    monthly = booked.groupBy(*keys, F.trunc("exec_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(~valued, F.lit(1))).alias("unvalued"),
+        F.sum(F.when(valued, F.col("open_amount"))).alias("amount"),
+        F.sum(F.when(valued, usd_of(F.col("open_amount"), F.col("rate")))).alias("usd"))
+    in_order = Window.partitionBy(*keys).orderBy("month")
+    last_month = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.col("month"))
+    spread = monthly.withColumn("_until", last_month).select(
+        "*", F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+
+    def booked_here(c: str, zero: Column) -> Column:
+        return F.when(F.col("_m") == F.col("month"), F.coalesce(F.col(c), zero)).otherwise(zero)
+    upto = Window.partitionBy(*keys).orderBy("_m") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = spread.select(
+        *keys, F.last_day("_m").alias("exec_date"),
+        F.sum(booked_here("keys", F.lit(0))).over(upto).alias("open_keys"),
+        F.sum(booked_here("unvalued", F.lit(0))).over(upto).alias("unvalued_keys"),
+        F.sum(booked_here("amount", F.lit(0))).over(upto).cast("decimal(38,2)").alias("open_amount"),
+        F.sum(booked_here("usd", F.lit(0.0))).over(upto).alias("booked_usd"))
+    revalued = usd_of(F.col("open_amount"), F.col("rate"))
+    return with_asof_rate(running, clean, F.col("currency")).select(
+        *keys, F.col("exec_date").alias("month_end"), "open_keys", "unvalued_keys",
+        "open_amount", "booked_usd", F.col("rate").alias("month_end_rate"),
+        revalued.alias("revalued_usd"), (revalued - F.col("booked_usd")).alias("fx_gain_usd"))

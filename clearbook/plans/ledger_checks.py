@@ -97,6 +97,18 @@ def ledger_lines_in_usd(spark: SparkSession, root: str) -> DataFrame:
                             V.usd_of(F.col("amount"), F.col("rate")).alias("amount_usd"))
 
 
+def open_difference_revaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Open settlement differences of every batch revalued at each month end.
+
+    Per merchant account, currency and month end: the running open amount,
+    its dollar value at the booking-date rates and at the month-end rate, and
+    the unrealised currency gain or loss that the clearing accounts carry.
+    """
+    t = Tables(spark, root)
+    comparison = K.all_batches_comparison(t.settlement_lines, ledger_table(t), by_currency=True)
+    return K.revalue_open_differences(comparison, X.clean_rates(t.fx_rates))
+
+
 DEFAULT_CHANGES_AFTER = dt.datetime(2020, 6, 30, tzinfo=dt.timezone.utc)
 
 
@@ -288,3 +300,62 @@ FROM ledger l LEFT JOIN LATERAL (
   SELECT r.rate FROM r WHERE r.currency = l.base_currency AND r.rate_date <= l.tran_date
   ORDER BY r.rate_date DESC LIMIT 1) x ON true
 """
+
+_VALUED = "open_amount IS NOT NULL AND rate IS NOT NULL"
+
+OPEN_DIFFERENCE_REVALUATION_SQL = f"""
+WITH {_LEDGER},
+r AS (SELECT rate_date, currency, rate FROM (
+        SELECT *, row_number() OVER (PARTITION BY currency, rate_date
+                                     ORDER BY published_at DESC, rate DESC) AS rn
+        FROM fx_rates WHERE rate IS NOT NULL AND rate > 0) WHERE rn = 1),
+s AS (SELECT merchant_account, batch_number, order_ref, txn_date, currency,
+             SUM(gross) AS amount, true AS present
+      FROM settlement_lines GROUP BY merchant_account, batch_number, order_ref, txn_date, currency),
+l AS (SELECT merchant_account, batch_number, order_ref, tran_date,
+             CASE WHEN merchant_account = 'KestrelAmericasUSD' THEN base_currency
+                  ELSE currency END AS currency,
+             SUM({_MEASURE}) AS amount, true AS present
+      FROM ledger WHERE merchant_account IS NOT NULL AND batch_number IS NOT NULL AND {_CLEARING}
+      GROUP BY ALL),
+d AS (SELECT COALESCE(s.merchant_account, l.merchant_account) AS merchant_account,
+             COALESCE(s.currency, l.currency) AS currency,
+             COALESCE(s.txn_date, l.tran_date) AS key_date,
+             CASE WHEN l.present IS NULL THEN s.amount
+                  WHEN s.present IS NULL THEN -l.amount
+                  ELSE s.amount - l.amount END AS open_amount
+      FROM s FULL OUTER JOIN l ON s.merchant_account = l.merchant_account
+        AND s.batch_number = l.batch_number AND s.order_ref = l.order_ref
+        AND s.txn_date = l.tran_date AND s.currency = l.currency
+      WHERE NOT COALESCE(s.present AND l.present AND s.amount = l.amount, false)),
+b AS (SELECT d.*, (SELECT r.rate FROM r WHERE r.currency = d.currency AND r.rate_date <= d.key_date
+                   ORDER BY r.rate_date DESC LIMIT 1) AS rate
+      FROM d WHERE key_date IS NOT NULL),
+m AS (SELECT merchant_account, currency, last_day(key_date) AS month_end, count(*) AS keys,
+             count(*) FILTER (WHERE NOT ({_VALUED})) AS unvalued,
+             COALESCE(SUM(open_amount) FILTER (WHERE {_VALUED}), 0) AS amount,
+             COALESCE(SUM(CAST(open_amount AS DOUBLE) / CAST(rate AS DOUBLE))
+                      FILTER (WHERE {_VALUED}), 0) AS usd
+      FROM b GROUP BY merchant_account, currency, last_day(key_date)),
+cal AS (SELECT merchant_account, currency,
+               last_day(CAST(unnest(generate_series(CAST(date_trunc('month', f) AS TIMESTAMP),
+                                                    CAST(date_trunc('month', t) AS TIMESTAMP),
+                                                    INTERVAL 1 MONTH)) AS DATE)) AS month_end
+        FROM (SELECT merchant_account, currency, min(month_end) AS f, max(month_end) AS t
+              FROM m GROUP BY merchant_account, currency)),
+run AS (SELECT c.merchant_account, c.currency, c.month_end,
+               SUM(COALESCE(m.keys, 0)) OVER w AS open_keys,
+               SUM(COALESCE(m.unvalued, 0)) OVER w AS unvalued_keys,
+               CAST(SUM(COALESCE(m.amount, 0)) OVER w AS DECIMAL(38, 2)) AS open_amount,
+               SUM(COALESCE(m.usd, 0)) OVER w AS booked_usd
+        FROM cal c LEFT JOIN m ON m.merchant_account IS NOT DISTINCT FROM c.merchant_account
+          AND m.currency IS NOT DISTINCT FROM c.currency AND m.month_end = c.month_end
+        WINDOW w AS (PARTITION BY c.merchant_account, c.currency ORDER BY c.month_end
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT run.*, x.rate AS month_end_rate,
+       CAST(open_amount AS DOUBLE) / CAST(x.rate AS DOUBLE) AS revalued_usd,
+       CAST(open_amount AS DOUBLE) / CAST(x.rate AS DOUBLE) - booked_usd AS fx_gain_usd
+FROM run LEFT JOIN LATERAL (
+  SELECT r.rate FROM r WHERE r.currency = run.currency AND r.rate_date <= run.month_end
+  ORDER BY r.rate_date DESC LIMIT 1) x ON true
+"""

@@ -28,6 +28,7 @@ CASES = [
     (lc, "ledger_changes_since"),
     (sl, "sales_order_quarantine"), (sl, "order_lines_distinct"),
     (st, "chargeback_rates"), (lc, "ledger_lines_in_usd"),
+    (lc, "open_difference_revaluation"),
 ]
 
 
