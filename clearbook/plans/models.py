@@ -14,6 +14,7 @@ from clearbook.operators import fx as X
 from clearbook.operators import models as M
 from clearbook.operators import revenue as V
 from clearbook.operators import settlement as T
+from clearbook.session import checkpoint_root
 from clearbook.sources.tables import Tables
 
 
@@ -27,9 +28,14 @@ def revenue_forecast(spark: SparkSession, root: str, last_month: dt.date | None
                      horizon: int = 3) -> DataFrame:
     """USD revenue forecast per country for the ``horizon`` months after ``last_month``.
 
-    ``last_month`` defaults to the latest month with paid sales.
+    ``last_month`` defaults to the latest month with paid sales. The monthly
+    country table (countries x months, whatever the sales volume) is
+    checkpointed once under ``spark.checkpoint.dir``, since the fit, the
+    seasonal index and the shares each read it; otherwise every read would
+    rescan and rejoin the sales tables.
     """
-    monthly = monthly_usd_by_country(spark, root)
+    checkpoint_root(spark)
+    monthly = monthly_usd_by_country(spark, root).checkpoint()
     if last_month is None:
         last_month = monthly.agg(F.max("month_start")).first()[0]
     return M.forecast_revenue(monthly, last_month, horizon)
