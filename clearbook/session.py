@@ -48,20 +48,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir``. When it is unset and the master is
-    local, a fresh private folder is created and registered; on a cluster an
-    unset value is an error, since a machine-local folder would be lost with
-    its executor.
+    local, a fresh private folder is created and registered with the
+    SparkContext (the setting itself cannot change once the context runs);
+    on a cluster an unset value is an error, since a machine-local folder
+    would be lost with its executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         current = spark.sparkContext.getCheckpointDir()
         if current:
-            return current
+            return current.rstrip("/")
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for clearbook jobs")
-        configured = tempfile.mkdtemp(prefix="clearbook-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clearbook-ckpt-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
