@@ -7,12 +7,15 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from clearbook.operators import ledger as L
 from clearbook.operators import reconcile as R
 from clearbook.plans import reconciliation as rc
 from clearbook.sources.schemas import (LEDGER_ACCOUNTS, LEDGER_DOCS, LEDGER_LINES,
                                        SETTLEMENT_LINES, SUBSIDIARIES)
+from clearbook.sources.tables import Tables
+from conftest import tables_dir
 
 M, B = "KestrelEUR", 7
 D0 = dt.date(2020, 1, 6)
@@ -211,3 +214,26 @@ def test_reports_read_the_partitioned_shared_ledger(spark, root, tmp_path):
     plan = rc.batch_mismatched_or_missing(spark, root, ledger_path=path) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(merchant_account" in plan
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_batch_ledger_is_both_slices_from_one_pass(spark, tables):
+    path = tables_dir("sf0.001").replace("sf0.001", tables)
+    t = Tables(spark, path)
+    ledger = rc.ledger_table(t)
+    for merchant, batch in (("KestrelEUR", 139), ("KestrelAmericasUSD", 141), ("KestrelGBP", 5)):
+        scope = L.Scope(merchant, batch)
+        orders = t.settlement_lines.where(
+            (F.col("merchant_account") == merchant) & (F.col("batch_number") == batch)) \
+            .select("order_ref")
+        merchant_lines = ledger.where(
+            (F.col("merchant_account") == merchant)
+            & ((F.col("batch_number") == batch) | F.col("batch_number").isNull())
+            & F.col("account_number").isin(list(L.CLEARING_ACCOUNTS)))
+        holding_lines = L.untagged(ledger).join(orders, "order_ref", "left_semi")
+        want = merchant_lines.unionByName(holding_lines)
+        got = rc.batch_ledger(t.settlement_lines, ledger, scope)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ledger_lines.parquet") == 1
