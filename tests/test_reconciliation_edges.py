@@ -237,3 +237,9 @@ def test_batch_ledger_is_both_slices_from_one_pass(spark, tables):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ledger_lines.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["credit_note_matches", "untagged_postings_for_mismatches"])
+def test_multi_slice_reports_read_the_staged_batch_slice(spark, root, name):
+    plan = getattr(rc, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "ledger_lines.parquet" not in plan and "ledger_docs.parquet" not in plan
