@@ -32,7 +32,8 @@ def resolve_chains(links: DataFrame, node: str = "psp_ref", parent: str = "origi
     checkpoint_root(spark)
     nodes = links.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("_parent_known"))
-    start = nodes.join(known, "parent", "left")
+    roots = nodes.where(F.col("parent").isNull()).withColumn("_parent_known", F.lit(None).cast("boolean"))
+    start = nodes.where(F.col("parent").isNotNull()).join(known, "parent", "left").unionByName(roots)
     terminal = F.col("_parent_known").isNull()
     state = start.select(
         "node",

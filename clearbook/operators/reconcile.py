@@ -32,25 +32,31 @@ def _compare(settlement: DataFrame, ledger_side: DataFrame, how: str) -> DataFra
     return s.join(le, cond, how).select(*COMPARISON_COLUMNS)
 
 
-def _by_settlement_ref(df: DataFrame) -> DataFrame:
+def by_settlement_ref(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("settlement_ref").asc_nulls_first(),
                       F.col("settlement_date").asc_nulls_first(),
                       F.col("ledger_ref").asc_nulls_first(),
                       F.col("ledger_date").asc_nulls_first())
 
 
+def by_ledger_amount(df: DataFrame) -> DataFrame:
+    return df.orderBy(F.col("ledger_amount").desc_nulls_last(),
+                      F.col("settlement_ref").asc_nulls_first(),
+                      F.col("settlement_date").asc_nulls_first())
+
+
 def compare_full(settlements: DataFrame, ledger: DataFrame, scope: Scope) -> DataFrame:
     """Every key from either side, equal amounts included (full outer match)."""
     s = settlement_totals(settlements, scope.merchant, scope.batch)
     le = ledger_totals(ledger, scope)
-    return _by_settlement_ref(_compare(s, le, "full"))
+    return by_settlement_ref(_compare(s, le, "full"))
 
 
 def compare_left(settlements: DataFrame, ledger: DataFrame, scope: Scope) -> DataFrame:
     """Every settlement key with its ledger total, or NULLs when the ledger has none."""
     s = settlement_totals(settlements, scope.merchant, scope.batch)
     le = ledger_totals(ledger, scope)
-    return _by_settlement_ref(_compare(s, le, "left"))
+    return by_settlement_ref(_compare(s, le, "left"))
 
 
 def amount_mismatches(settlements: DataFrame, ledger: DataFrame, scope: Scope,
@@ -64,7 +70,7 @@ def amount_mismatches(settlements: DataFrame, ledger: DataFrame, scope: Scope,
     s = settlement_totals(settlements, scope.merchant, scope.batch)
     le = ledger_totals(ledger, scope, truncate=truncate)
     out = _compare(s, le, "inner").where(F.col("settlement_amount") != F.col("ledger_amount"))
-    return _by_settlement_ref(out)
+    return by_settlement_ref(out)
 
 
 def mismatched_or_missing(settlements: DataFrame, ledger: DataFrame, scope: Scope) -> DataFrame:
@@ -77,9 +83,7 @@ def mismatched_or_missing(settlements: DataFrame, ledger: DataFrame, scope: Scop
     le = ledger_totals(ledger, scope)
     out = _compare(s, le, "full").where(
         (F.col("settlement_amount") != F.col("ledger_amount")) | F.col("ledger_amount").isNull())
-    return out.orderBy(F.col("ledger_amount").desc_nulls_last(),
-                       F.col("settlement_ref").asc_nulls_first(),
-                       F.col("settlement_date").asc_nulls_first())
+    return by_ledger_amount(out)
 
 
 def _batch_rows(settlements: DataFrame, scope: Scope) -> DataFrame:

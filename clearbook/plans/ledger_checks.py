@@ -17,6 +17,7 @@ from clearbook.operators import fx as X
 from clearbook.operators import ledger_checks as K
 from clearbook.operators import revenue as V
 from clearbook.plans.reconciliation import LEDGER_LINES_ENRICHED_SQL, ledger_table
+from clearbook.sources.files import read_text, replace_text
 from clearbook.sources.tables import Tables, read_table
 
 
@@ -134,14 +135,17 @@ def ledger_sync_job(spark: SparkSession, root: str, copy_dir: str,
     """
     out = copy_dir.rstrip("/")
     docs = read_table(spark, root, "ledger_docs")
-    state = _read_marker(spark, out)
+    text = read_text(spark, f"{out}/sync_state.json")
+    state = json.loads(text) if text else None
     if state is None:
         version, after = 0, initial_after
         current = docs.where(F.col("last_modified") <= F.lit(after))
     else:
         version, after = state["version"], dt.datetime.fromisoformat(state["until"])
         current = spark.read.parquet(f"{out}/v{version}")
-    bound = until or docs.agg(F.max("last_modified")).first()[0] or after
+    latest = docs.agg(F.unix_micros(F.max("last_modified"))).first()[0]
+    bound = until or (after if latest is None else
+                      dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest))
     if bound.tzinfo is None:
         bound = bound.replace(tzinfo=dt.timezone.utc)
     nxt = version + 1
@@ -153,35 +157,10 @@ def ledger_sync_job(spark: SparkSession, root: str, copy_dir: str,
         .unionByName(extract)
     merged.write.mode("overwrite").parquet(f"{out}/v{nxt}")
     marker = {"version": nxt, "until": bound.isoformat(), "extract": extract_path}
-    _write_marker(spark, out, marker)
+    replace_text(spark, f"{out}/sync_state.json", json.dumps(marker))
     return marker
 
 
-def _read_marker(spark: SparkSession, out: str) -> dict | None:
-    path = f"{out}/sync_state.json"
-    try:
-        text = spark.read.text(path).first()
-    except Exception:
-        return None
-    return json.loads(text[0]) if text else None
-
-
-def _write_marker(spark: SparkSession, out: str, marker: dict) -> None:
-    """Write the marker through the Hadoop file system API: to a temporary
-    name first, then renamed over the old marker."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(f"{out}/sync_state.json")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{out}/sync_state.json.tmp")
-    fs = target.getFileSystem(conf)
-    stream = fs.create(tmp, True)
-    stream.write(bytearray(json.dumps(marker).encode()))
-    stream.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
 _LEDGER = f"ledger AS ({LEDGER_LINES_ENRICHED_SQL})"
 _CLEARING = "account_number IN (315700, 315710, 315720, 315820, 548201)"
 _MEASURE = "CASE WHEN merchant_account = 'KestrelAmericasUSD' THEN amount ELSE amount_foreign END"

@@ -2,18 +2,20 @@
 
 The functions here run a query, write its result with overwrite (so a rerun
 replaces it) and return the table read back from storage. Tables land under
-``out_dir``, or ``<output root>/<name>`` (see ``clearbook.session.output_root``).
+``out_dir``, or a new ``<output root>/<name>/run-<id>`` (see ``clearbook.session.output_root``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import inspect
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clearbook.operators import settlement as T
+from clearbook.operators.reconcile import by_ledger_amount, by_settlement_ref
 from clearbook.plans import fx, ledger_checks, reconciliation, reports, revenue, sales
 from clearbook.session import output_root, work_folder
 from clearbook.sources.report_csv import export_report_csv, read_report_csv
@@ -21,7 +23,8 @@ from clearbook.sources.tables import read_table
 
 
 def _target(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return (out_dir or f"{output_root(spark)}/{name}").rstrip("/")
+    """``out_dir``, or a new folder for this run, so that earlier results stay readable."""
+    return (out_dir or f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}").rstrip("/")
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +38,7 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def _batch_report(name: str, fn):
+def _batch_report(name: str, fn, in_order: Callable[[DataFrame], DataFrame] | None = None):
     defaults = inspect.signature(fn).parameters
 
     def run(spark: SparkSession, root: str, merchant: str | None = None, batch: int | None = None,
@@ -43,18 +46,21 @@ def _batch_report(name: str, fn):
         m = merchant if merchant is not None else defaults["merchant"].default
         b = batch if batch is not None else defaults["batch"].default
         folder = f"{_target(spark, 'reconciliation', out_dir)}/merchant_account={m}/batch_number={b}"
-        return publish(fn(spark, root, m, b), f"{folder}/{name}")
+        table = publish(fn(spark, root, m, b), f"{folder}/{name}")
+        return in_order(table) if in_order else table
     run.__name__ = name
     run.__doc__ = f"{fn.__doc__.strip()} Written per merchant and batch."
     return run
 
 
 batch_amount_mismatches = _batch_report("batch_amount_mismatches",
-                                        reconciliation.batch_amount_mismatches)
+                                        reconciliation.batch_amount_mismatches,
+                                        by_settlement_ref)
 batch_mismatched_or_missing = _batch_report("batch_mismatched_or_missing",
-                                            reconciliation.batch_mismatched_or_missing)
+                                            reconciliation.batch_mismatched_or_missing,
+                                            by_ledger_amount)
 batch_full_comparison = _batch_report("batch_full_comparison",
-                                      reconciliation.batch_full_comparison)
+                                      reconciliation.batch_full_comparison, by_settlement_ref)
 untagged_lines_for_batch_orders = _batch_report("untagged_lines_for_batch_orders",
                                                 reconciliation.untagged_lines_for_batch_orders)
 

@@ -7,6 +7,8 @@ the file it wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def report_order(name: str) -> list:
 
 
 def _folder(spark: SparkSession, out_dir: str | None) -> str:
-    return (out_dir or f"{output_root(spark)}/reports").rstrip("/")
+    return (out_dir or f"{output_root(spark)}/reports/run-{uuid.uuid4().hex[:12]}").rstrip("/")
 
 
 def report_csv_export(spark: SparkSession, root: str, year: int = 2019,

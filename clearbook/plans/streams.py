@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clearbook.operators import settlement as T
 from clearbook.session import work_folder
 from clearbook.sources.schemas import FX_RATES, LEDGER_DOCS, SALES_ORDERS
-from clearbook.sources.tables import Tables, read_table
+from clearbook.sources.tables import Tables, read_table, stream_location
 from clearbook.streaming import feeds
 from clearbook.streaming import settlement as SS
 from clearbook.streaming.sink import run_to_end
@@ -24,14 +24,14 @@ from clearbook.streaming.sink import run_to_end
 def settlement_stream_batch_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant batch: lines, gross, NULL-gross lines and latest load."""
     w = work_folder(spark, "settlement-totals")
-    return SS.run_batch_totals(spark, root, "settlement_lines.parquet", f"{w}/totals",
+    return SS.run_batch_totals(spark, *stream_location(spark, root, "settlement_lines"), f"{w}/totals",
                                f"{w}/checkpoint")
 
 
 def settlement_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """The settlement table merged file by file, later deliveries replacing earlier ones."""
     w = work_folder(spark, "settlement-merge")
-    return SS.run_curated_merge(spark, root, "settlement_lines.parquet", f"{w}/log",
+    return SS.run_curated_merge(spark, *stream_location(spark, root, "settlement_lines"), f"{w}/log",
                                 f"{w}/checkpoint")
 
 
@@ -49,7 +49,7 @@ def settlement_late_rows_stream(spark: SparkSession, root: str,
 def fx_latest_rate_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current usable rate per currency after the whole rate feed."""
     w = work_folder(spark, "latest-rate")
-    stream = feeds.table_stream(spark, root, FX_RATES, "fx_rates.parquet")
+    stream = feeds.table_stream(spark, FX_RATES, *stream_location(spark, root, "fx_rates"))
     run_to_end(feeds.latest_rate_stream(stream, f"{w}/table", f"{w}/checkpoint"))
     return feeds.read_result(spark, f"{w}/table", feeds.LATEST_RATE_SCHEMA)
 
@@ -57,7 +57,7 @@ def fx_latest_rate_stream(spark: SparkSession, root: str) -> DataFrame:
 def order_intake_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     """Orders, buyers, paid orders and lines per hour of entry."""
     w = work_folder(spark, "hourly-intake")
-    stream = feeds.table_stream(spark, root, SALES_ORDERS, "sales_orders.parquet")
+    stream = feeds.table_stream(spark, SALES_ORDERS, *stream_location(spark, root, "sales_orders"))
     lines = read_table(spark, root, "order_lines")
     run_to_end(feeds.hourly_intake_stream(stream, lines, f"{w}/table", f"{w}/checkpoint"))
     return feeds.read_result(spark, f"{w}/table", feeds.HOURLY_SCHEMA)
@@ -67,7 +67,7 @@ def ledger_change_stream_untagged(spark: SparkSession, root: str) -> DataFrame:
     """Documents currently sitting untagged in the holding account."""
     w = work_folder(spark, "untagged-docs")
     t = Tables(spark, root)
-    stream = feeds.table_stream(spark, root, LEDGER_DOCS, "ledger_docs.parquet")
+    stream = feeds.table_stream(spark, LEDGER_DOCS, *stream_location(spark, root, "ledger_docs"))
     run_to_end(feeds.untagged_documents_stream(stream, t.ledger_lines, t.ledger_accounts,
                                                t.subsidiaries, f"{w}/table", f"{w}/checkpoint"))
     return feeds.read_result(spark, f"{w}/table", feeds.UNTAGGED_SCHEMA)

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clearbook.sources.files import is_folder
 from clearbook.sources.schemas import TABLE_SCHEMAS
 
 
@@ -24,6 +25,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """The folder that a stream of table ``name`` watches, and its file-name pattern.
+
+    A table is a folder of part files, or a single file beside other tables.
+    """
+    path = table_path(root, name)
+    return (path, None) if is_folder(spark, path) else (root, f"{name}.parquet")
+
+
 @dataclass
 class Tables:
     """Lazy access to all input tables under one root folder."""

@@ -49,7 +49,7 @@ UNTAGGED_SCHEMA = StructType([
 ])
 
 
-def table_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None,
+def table_stream(spark: SparkSession, schema: StructType, folder: str, pattern: str | None = None,
                  files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if pattern:
@@ -93,7 +93,8 @@ def hourly_intake_stream(orders: DataFrame, lines: DataFrame, table_path: str, c
     """
     spark = orders.sparkSession
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
-    hour = F.date_trunc("hour", F.col("created_at")).alias("hour_start")
+    seconds = F.unix_seconds("created_at")        # hours of UTC in every session time zone
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start")
     facts = (orders.join(per_order, "order_id", "left")
              .select(hour, F.lit(1).cast("long").alias("orders"), F.lit(0).cast("long")
                      .alias("buyers"),

@@ -28,6 +28,7 @@ from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, Str
                                StructField, StructType, TimestampType)
 
 from clearbook.operators import settlement as T
+from clearbook.sources.files import path_exists
 from clearbook.sources.schemas import SETTLEMENT_LINES
 from clearbook.streaming.sink import VersionedTable, run_to_end
 
@@ -177,10 +178,9 @@ def curated_log_stream(stream: DataFrame, log_path: str, checkpoint: str):
 
 def curated_from_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Latest delivery per psp_ref over the whole log: the merged settlement table."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except Exception:
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], SETTLEMENT_LINES)
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
     return T.latest_delivery(log.drop("batch_id"))
 
 

@@ -18,6 +18,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clearbook.sources.files import read_text, replace_text
+
 
 class VersionedTable:
     """A Parquet table replaced as a whole on each committed micro-batch."""
@@ -27,23 +29,9 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, p.getFileSystem(conf)
-
     def marker(self) -> dict | None:
-        jvm, fs = self._fs()
-        target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/committed.json")
-        if not fs.exists(target):
-            return None
-        stream = fs.open(target)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
+        text = read_text(self.spark, f"{self.path}/committed.json")
+        return json.loads(text) if text else None
 
     def read(self) -> DataFrame:
         m = self.marker()
@@ -58,15 +46,7 @@ class VersionedTable:
             return False
         df.select(*self.schema.fieldNames()).write.mode("overwrite") \
             .parquet(f"{self.path}/v{batch_id}")
-        jvm, fs = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.path}/committed.json.tmp")
-        target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/committed.json")
-        out = fs.create(tmp, True)
-        out.write(bytearray(json.dumps({"batch_id": batch_id}).encode()))
-        out.close()
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
+        replace_text(self.spark, f"{self.path}/committed.json", json.dumps({"batch_id": batch_id}))
         return True
 
 

@@ -15,7 +15,7 @@ from clearbook.plans import ledger_checks as lc
 from clearbook.plans import sales as sl
 from clearbook.plans import settlement as st
 from clearbook.sources.schemas import SETTLEMENT_LINES
-from conftest import assert_matches_sql, duck_for, tables_dir
+from table_checks import assert_matches_sql, duck_for, tables_dir
 
 CASES = [
     (st, "settlement_report_ingest"), (st, "settlement_quarantine"),

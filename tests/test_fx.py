@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clearbook.operators import fx as X
 from clearbook.plans import fx
-from conftest import assert_matches_sql, duck_for, tables_dir
+from table_checks import assert_matches_sql, duck_for, tables_dir
 
 NAMES = ["fx_rates_clean", "fx_rates_quarantine", "fx_rate_conflicts", "month_end_rates",
          "mom_rate_change", "mom_rate_change_all_years", "fx_rates_filled", "fx_rate_gaps",

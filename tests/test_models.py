@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clearbook.operators import models as M
 from clearbook.plans import models as P
-from conftest import tables_dir
+from table_checks import tables_dir
 
 
 def test_forecast_holds_out_a_quarter(spark):

@@ -15,7 +15,7 @@ from clearbook.plans import reconciliation as rc
 from clearbook.sources.schemas import (LEDGER_ACCOUNTS, LEDGER_DOCS, LEDGER_LINES,
                                        SETTLEMENT_LINES, SUBSIDIARIES)
 from clearbook.sources.tables import Tables
-from conftest import tables_dir
+from table_checks import tables_dir
 
 M, B = "KestrelEUR", 7
 D0 = dt.date(2020, 1, 6)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clearbook.operators import revenue as V
 from clearbook.plans import revenue as rv
-from conftest import assert_matches_sql, duck_for, tables_dir
+from table_checks import assert_matches_sql, duck_for, tables_dir
 
 NAMES = ["paid_sales", "paid_sales_in_usd", "revenue_period_totals", "yoy_revenue_h1",
          "yoy_revenue_all_regions", "monthly_revenue_usd", "revenue_by_product_family",

@@ -15,7 +15,7 @@ from clearbook.operators import settlement as T
 from clearbook.plans import streams as P
 from clearbook.sources.schemas import SETTLEMENT_LINES
 from clearbook.streaming import settlement as SS
-from conftest import assert_matches_sql, duck_for, tables_dir
+from table_checks import assert_matches_sql, duck_for, tables_dir
 
 NAMES = ["settlement_stream_batch_totals", "settlement_incremental_merge",
          "settlement_late_rows_stream", "fx_latest_rate_stream", "order_intake_hourly_stream",
