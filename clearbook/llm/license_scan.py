@@ -32,10 +32,15 @@ BANDS = 64
 def _shingles(text: Column) -> Column:
     """Runs of ``SHINGLE`` words (letters and digits only) in order."""
     tokens = F.filter(F.split(lower_ascii(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.transform(
-        F.when(F.size(tokens) >= SHINGLE, F.sequence(F.lit(1), F.size(tokens) - SHINGLE + 1))
-        .otherwise(F.array().cast("array<int>")),
-        lambda i: F.array_join(F.slice(tokens, i, SHINGLE), " "))
+
+    def runs(words: Column) -> Column:
+        return F.transform(
+            F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(1), F.size(words) - SHINGLE + 1))
+            .otherwise(F.array().cast("array<int>")),
+            lambda i: F.array_join(F.slice(words, i, SHINGLE), " "))
+
+    # The outer transform binds the words, so that the text is split once and not for every run.
+    return F.transform(F.array(tokens), runs)[0]
 
 
 def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES,
