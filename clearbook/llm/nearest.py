@@ -4,8 +4,8 @@ Every tree gives a vector a string of 64 bits, one per random hyperplane; near
 vectors share long prefixes. A tree is cut into blocks by its first bits, and a
 block keeps its strings in a sorted array. A query finds the place of its own
 string there (the longest common prefixes lie around it) and climbs to shorter
-prefixes, level by level and as far in each tree as in the others, until it has
-enough candidates. Candidates are scored exactly, in double precision.
+prefixes until that tree has given enough candidates. Candidates are scored
+exactly, in double precision.
 
 Vectors of different lengths get one more component that brings them to equal
 length, so the largest inner product also means the smallest angle.
