@@ -35,9 +35,17 @@ LABELLED_BLOCKS = (
     (9, 0.0, 8, 0.0, 60, 0.0, 1, 1), (35, 0.1, 40, 0.0, 0, 0.0, 1, 1),
     (12, 0.4, 50, 0.0, 30, 0.1, 1, 1), (1, 0.0, 1, 1.0, 90, 0.0, 1, 1),
     (3, 0.0, 40, 0.0, 12, 0.3, 1, 1), (3, 1.0, 60, 0.0, 40, 0.0, 1, 1),
+    (98, 0.0, 92, 0.0, 26, 0.0, 1, 1), (400, 0.0, 13, 0.0, 5, 0.0, 1, 1),
+    (6, 0.0, 8, 0.0, 13, 0.0, 1, 1), (5, 0.0, 3, 0.0, 11, 0.0, 1, 1),
+    (76, 0.0, 10, 0.0, 12, 0.0, 1, 1), (1, 0.0, 48, 0.0, 1, 0.0, 1, 1),
+    (15, 0.0, 0, 0.0, 0, 0.0, 1, 1), (2, 1.0, 2, 1.0, 2, 1.0, 1, 1),
     (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (1, 1.0, 1, 1.0, 8, 0.0, -1, 0),
     (8, 0.0, 1, 1.0, 9, 0.0, -1, 0), (12, 0.0, 50, 0.0, 0, 0.0, -1, 0),
     (70, 0.0, 60, 0.0, 55, 0.0, -1, 0), (25, 0.2, 30, 0.1, 4, 0.5, -1, 0),
+    (11, 0.0, 5, 0.0, 0, 0.0, -1, 0), (3, 0.0, 60, 0.0, 80, 0.0, -1, 0),
+    (30, 0.0, 90, 0.0, 60, 0.0, -1, 0), (10, 0.0, 400, 0.0, 0, 0.0, -1, 0),
+    (40, 0.0, 35, 0.0, 90, 0.0, -1, 0), (300, 0.0, 2, 0.0, 45, 0.0, -1, 0),
+    (6, 0.0, 12, 0.0, 13, 0.0, -1, 0), (15, 0.0, 0, 0.0, 0, 0.0, -1, 0),
     (55, 0.0, 40, 0.0, 70, 0.0, 0, 1), (30, 0.1, 60, 0.0, 45, 0.0, 0, 1),
     (40, 0.0, 3, 1.0, 2, 1.0, 0, 1), (7, 0.0, 2, 1.0, 65, 0.0, 0, 1),
     (6, 0.0, 70, 0.0, 50, 0.0, 0, 1), (14, 0.0, 30, 0.0, 40, 0.0, 0, 1),

@@ -23,3 +23,13 @@ def test_article_survives_and_furniture_goes(spark):
     assert [r.text for r in got[4:]] == ["Cut off &am", "Cut off"]
     assert all(r.n_chars == len(r.text) for r in got)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_length_of_a_paragraph_does_not_decide_its_place(spark):
+    lengths = [1, 70, 2, 98, 7, 220, 40, 3, 1000, 12, 65, 30]
+    article = [" ".join(["word"] * n) for n in lengths]
+    menu = "".join(f"<p>{' '.join(['menu'] * n)}</p>" for n in lengths)
+    html = (f"<nav>{menu}</nav><article>{''.join(f'<p>{p}</p>' for p in article)}</article>"
+            f"<footer>{menu}</footer>")
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert extract_main_text(pages).first().text == "\n".join(article)
