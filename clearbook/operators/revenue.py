@@ -165,6 +165,32 @@ def yoy_report(totals: DataFrame, keys: Iterable[str] = ("country",)) -> DataFra
                 F.col("local_base")).alias("yoy_local_pct"))
 
 
+def constant_currency_growth(converted: DataFrame, clean: DataFrame, base_year: int,
+                             current_year: int) -> DataFrame:
+    """Growth per country, as reported and at the base year's average monthly rates.
+
+    Sales of the current year are converted again at the mean clean rate that
+    their currency had in the same month of the base year; without such a rate
+    a line keeps its own dollar amount. One rate row per currency and month.
+    """
+    rates = (clean.where(F.year("rate_date") == base_year)
+             .groupBy("currency", F.month("rate_date").alias("month"))
+             .agg(F.avg(F.col("rate").cast("double")).alias("base_rate")))
+    year = F.year("exec_date")
+    constant = F.coalesce(usd_of(F.col("amount_total"), F.col("base_rate")), F.col("usd"))
+    totals = (converted.withColumn("month", F.month("exec_date"))
+              .join(rates, ["currency", "month"], "left").withColumn("constant", constant)
+              .groupBy("country").agg(
+                  _year_sum("usd", year, base_year).alias("usd_base"),
+                  _year_sum("usd", year, current_year).alias("usd_current"),
+                  _year_sum("constant", year, current_year).alias("usd_constant")))
+    base = F.col("usd_base")
+    return totals.select(
+        "country", "usd_base", "usd_current", "usd_constant",
+        _growth(F.col("usd_current"), base, base).alias("yoy_usd_pct"),
+        _growth(F.col("usd_constant"), base, base).alias("yoy_constant_pct"))
+
+
 def consecutive_year_totals(converted: DataFrame, first_current: int, last_current: int,
                             keys: Iterable[str]) -> DataFrame:
     """Base/current totals for every current year in a range, base = year - 1.

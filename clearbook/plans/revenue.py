@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clearbook.functions.columns import bounded_broadcast
 from clearbook.operators import fx as X
 from clearbook.operators import revenue as V
+from clearbook.plans.fx import FX_RATES_CLEAN_SQL
 from clearbook.sources.tables import Tables
 
 H1 = tuple(range(1, 7))
@@ -64,6 +65,15 @@ def yoy_revenue_h1(spark: SparkSession, root: str, region: str = "ROW", base_yea
     return report.orderBy(F.col("yoy_usd_pct").asc_nulls_first(), F.col("country"))
 
 
+def constant_currency_growth(spark: SparkSession, root: str, region: str = "ROW",
+                             base_year: int = 2018, current_year: int = 2019,
+                             months: Iterable[int] = H1) -> DataFrame:
+    """Revenue growth per country with exchange rates held at the base year's level."""
+    sales = _converted(spark, root, region, (base_year, current_year), months)
+    clean = X.clean_rates(Tables(spark, root).fx_rates)
+    return V.constant_currency_growth(sales, clean, base_year, current_year)
+
+
 def yoy_revenue_all_regions(spark: SparkSession, root: str, first_current: int = 2018,
                             last_current: int = 2020) -> DataFrame:
     """Year-over-year revenue per region and country for consecutive full years."""
@@ -163,6 +173,21 @@ SELECT country,
 FROM ({PAID_SALES_IN_USD_SQL}) u GROUP BY country
 """
 
+CONSTANT_CURRENCY_GROWTH_SQL = f"""
+WITH r AS (SELECT currency, month(rate_date) AS m, avg(CAST(rate AS DOUBLE)) AS base_rate
+           FROM ({FX_RATES_CLEAN_SQL}) WHERE year(rate_date) = 2018 GROUP BY ALL),
+u AS (SELECT country, year(exec_date) AS y, amount_usd,
+             COALESCE(CAST(amount_total AS DOUBLE) / base_rate, amount_usd) AS constant
+      FROM ({PAID_SALES_IN_USD_SQL}) p
+      LEFT JOIN r ON r.currency = p.currency AND r.m = month(p.exec_date)),
+t AS (SELECT country, COALESCE(SUM(amount_usd) FILTER (WHERE y = 2018), 0) AS usd_base,
+             COALESCE(SUM(amount_usd) FILTER (WHERE y = 2019), 0) AS usd_current,
+             COALESCE(SUM(constant) FILTER (WHERE y = 2019), 0) AS usd_constant
+      FROM u GROUP BY country)
+SELECT *, round((usd_current - usd_base) / NULLIF(usd_base, 0) * 100, 2),
+       round((usd_constant - usd_base) / NULLIF(usd_base, 0) * 100, 2) FROM t
+"""
+
 YOY_REVENUE_H1_SQL = f"""
 SELECT country,
        CAST(floor(usd_base) AS BIGINT) AS usd_base,

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven input tables.
+"""Declared schemas of the input tables.
 
 Reading with a declared schema (rather than trusting whatever the files say)
 fixes column types at the boundary: money is ``decimal(18,2)``, rates are
@@ -118,6 +118,31 @@ FX_RATES = _schema(
     ("source", StringType()),
 )
 
+SETTLEMENT_FEES = _schema(
+    ("fee_id", LongType()),
+    ("psp_ref", StringType()),
+    ("merchant_account", StringType()),
+    ("batch_number", IntegerType()),
+    ("fee_type", StringType()),
+    ("currency", StringType()),
+    ("fee_amount", MONEY),
+    ("report_file", StringType()),
+    ("loaded_at", TimestampType()),
+)
+
+FEE_POSTINGS = _schema(
+    ("posting_id", LongType()),
+    ("order_ref", StringType()),
+    ("posting_date", DateType()),
+    ("merchant_account", StringType()),
+    ("batch_number", IntegerType()),
+    ("account_id", LongType()),
+    ("subsidiary_id", LongType()),
+    ("currency", StringType()),
+    ("amount", MONEY),
+    ("amount_foreign", MONEY),
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "settlement_lines": SETTLEMENT_LINES,
     "ledger_docs": LEDGER_DOCS,
@@ -130,4 +155,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "countries": COUNTRIES,
     "products": PRODUCTS,
     "fx_rates": FX_RATES,
+    "settlement_fees": SETTLEMENT_FEES,
+    "fee_postings": FEE_POSTINGS,
 }

@@ -13,7 +13,8 @@ from clearbook.plans import revenue as rv
 from table_checks import assert_matches_sql, duck_for, tables_dir
 
 NAMES = ["paid_sales", "paid_sales_in_usd", "revenue_period_totals", "yoy_revenue_h1",
-         "yoy_revenue_all_regions", "monthly_revenue_usd", "revenue_by_product_family",
+         "yoy_revenue_all_regions", "constant_currency_growth", "monthly_revenue_usd",
+         "revenue_by_product_family",
          "revenue_asof_rates", "top_buyers_by_revenue", "sales_without_rate"]
 
 PCT_TOL = 1e-9
