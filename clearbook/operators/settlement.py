@@ -9,6 +9,8 @@ number over ``psp_ref``, which costs one shuffle keyed by ``psp_ref``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,24 +136,33 @@ def order_id_from_ref(order_ref: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def late_rows(settlements: DataFrame, lateness_days: int = 30) -> DataFrame:
-    """Rows that a watermarked stream of report files would find too late.
+def with_watermark(settlements: DataFrame, lateness_days: int = 30,
+                   latest: dt.date | None = None) -> DataFrame:
+    """Every row with the ``watermark`` in force before its report file.
 
     Files are taken in order of their earliest ``loaded_at``, then name. The
-    watermark in force for a file is the latest booking date of all earlier
-    files minus ``lateness_days``; a row is late when its booking date falls
-    before it. The running maximum runs over the per-file summary (one row per
-    report file), and the rows meet their file's watermark in an equi-join.
+    watermark is the latest booking date of all earlier files, or ``latest`` of
+    those read before, minus ``lateness_days``. The running maximum runs over the
+    per-file summary (one row per report file), and the rows meet their file's
+    watermark in an equi-join.
     """
     files = settlements.groupBy("report_file").agg(
         F.min("loaded_at").alias("_first_loaded"), F.max("txn_date").alias("_max_txn"))
     earlier = Window.orderBy("_first_loaded", "report_file") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    marks = files.select("report_file",
-                         F.date_sub(F.max("_max_txn").over(earlier), lateness_days)
-                         .alias("watermark"))
-    return (settlements.join(marks, "report_file")
-            .where(F.col("txn_date").isNotNull() & (F.col("txn_date") < F.col("watermark")))
+    seen = F.greatest(F.max("_max_txn").over(earlier), F.lit(latest).cast("date"))
+    marks = files.select("report_file", F.date_sub(seen, lateness_days).alias("watermark"))
+    return settlements.join(marks, "report_file", "left")
+
+
+def is_late() -> Column:
+    """Whether a row with a watermark was booked before it."""
+    return F.coalesce(F.col("txn_date") < F.col("watermark"), F.lit(False))
+
+
+def late_rows(settlements: DataFrame, lateness_days: int = 30) -> DataFrame:
+    """Rows that a watermarked stream of report files would find too late."""
+    return (with_watermark(settlements, lateness_days).where(is_late())
             .select("psp_ref", "report_file", "txn_date", "watermark"))
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearbook.operators import settlement as T
 from clearbook.session import work_folder
 from clearbook.sources.schemas import FX_RATES, LEDGER_DOCS, SALES_ORDERS
 from clearbook.sources.tables import Tables, read_table, stream_location
@@ -29,21 +28,25 @@ def settlement_stream_batch_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settlement_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The settlement table merged file by file, later deliveries replacing earlier ones."""
+    """The settlement table merged file by file, later deliveries replacing earlier ones.
+
+    Valid rows are written to the curated table, the others to the quarantine;
+    the result holds both.
+    """
     w = work_folder(spark, "settlement-merge")
-    return SS.run_curated_merge(spark, *stream_location(spark, root, "settlement_lines"), f"{w}/log",
-                                f"{w}/checkpoint")
+    merged = SS.run_curated_merge(spark, *stream_location(spark, root, "settlement_lines"),
+                                  f"{w}/log", f"{w}/checkpoint")
+    return SS.write_merged(merged, f"{w}/merged")
 
 
 def settlement_late_rows_stream(spark: SparkSession, root: str,
                                 lateness_days: int = 30) -> DataFrame:
-    """Rows a watermarked stream of the report files would route to the late table.
+    """Rows that arrive too far behind the report files before theirs, kept apart.
 
-    Computed over the whole table at once, taking report files in the order
-    they were first loaded; ``streaming.settlement.late_rows_stream`` applies
-    the same rule to files as they land.
+    The other rows go on to the running batch totals.
     """
-    return T.late_rows(read_table(spark, root, "settlement_lines"), lateness_days)
+    return SS.run_late_rows(spark, *stream_location(spark, root, "settlement_lines"),
+                            work_folder(spark, "late-rows"), lateness_days)
 
 
 def fx_latest_rate_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -24,8 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
-                               StructField, StructType, TimestampType)
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType)
 
 from clearbook.operators import settlement as T
 from clearbook.sources.files import path_exists
@@ -35,30 +34,23 @@ from clearbook.streaming.sink import VersionedTable, run_to_end
 _STATE = StructType([
     StructField("merchant_account", StringType()),
     StructField("batch_number", IntegerType()),
-    StructField("loaded_at", TimestampType()),
+    StructField("loaded_us", LongType()),
     StructField("report_file", StringType()),
     StructField("gross_cents", LongType()),
 ])
 
-CHANGE_SCHEMA = StructType([
-    StructField("merchant_account", StringType()),
-    StructField("batch_number", IntegerType()),
-    StructField("lines", LongType()),
-    StructField("gross_cents", LongType()),
-    StructField("gross_lines", LongType()),
-    StructField("null_gross_lines", LongType()),
-    StructField("loaded_at", TimestampType()),
-])
-
+#: Changes to the totals, and the totals themselves, per batch and load time (in
+#: microseconds), so that a line that leaves a batch also takes its load time along.
 TOTALS_SCHEMA = StructType([
     StructField("merchant_account", StringType()),
     StructField("batch_number", IntegerType()),
+    StructField("loaded_us", LongType()),
     StructField("lines", LongType()),
     StructField("gross_cents", LongType()),
     StructField("gross_lines", LongType()),
     StructField("null_gross_lines", LongType()),
-    StructField("last_loaded_at", TimestampType()),
 ])
+TOTALS_KEYS = TOTALS_SCHEMA.fieldNames()[:3]
 
 
 def report_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -76,21 +68,20 @@ def _change(row, sign: int) -> dict:
     cents = row["gross_cents"]
     has = cents is not None and not pd.isna(cents)
     return {"merchant_account": row["merchant_account"], "batch_number": row["batch_number"],
-            "lines": sign, "gross_cents": sign * int(cents) if has else None,
-            "gross_lines": sign if has else 0, "null_gross_lines": 0 if has else sign,
-            "loaded_at": row["loaded_at"] if sign > 0 else None}
+            "loaded_us": row["loaded_us"], "lines": sign, "gross_cents": sign * int(cents) if has else None,
+            "gross_lines": sign if has else 0, "null_gross_lines": 0 if has else sign}
 
 
 def _track_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState):
     """Keep the chosen delivery of one psp_ref; emit a retraction and an addition on change."""
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded_at", "report_file"], kind="stable")
+    rows = rows.sort_values(["loaded_us", "report_file"], kind="stable")
     best = rows.iloc[-1]
     if state.exists:
         m, b, loaded, report, cents = state.get
-        if (best["loaded_at"], best["report_file"]) <= (pd.Timestamp(loaded), report):
+        if (best["loaded_us"], best["report_file"]) <= (loaded, report):
             return
-        old = {"merchant_account": m, "batch_number": b, "loaded_at": loaded,
+        old = {"merchant_account": m, "batch_number": b, "loaded_us": loaded,
                "gross_cents": cents}
         changes = [_change(old, -1), _change(best, +1)]
     else:
@@ -98,32 +89,23 @@ def _track_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState):
     cents = best["gross_cents"]
     state.update((best["merchant_account"], int(best["batch_number"])
                   if not pd.isna(best["batch_number"]) else None,
-                  best["loaded_at"], best["report_file"],
+                  int(best["loaded_us"]), best["report_file"],
                   None if pd.isna(cents) else int(cents)))
-    yield pd.DataFrame(changes, columns=CHANGE_SCHEMA.fieldNames())
+    yield pd.DataFrame(changes, columns=TOTALS_SCHEMA.fieldNames())
 
 
 def delivery_changes(stream: DataFrame) -> DataFrame:
     """Per ``psp_ref`` keep the chosen delivery in state and emit changed lines."""
-    keyed = stream.select("psp_ref", "merchant_account", "batch_number", "loaded_at",
-                          "report_file",
+    keyed = stream.select("psp_ref", "merchant_account", "batch_number", "report_file",
+                          F.coalesce(F.unix_micros("loaded_at"), F.lit(0)).alias("loaded_us"),
                           (F.col("gross") * F.lit(100)).cast("long").alias("gross_cents"))
     return keyed.groupBy("psp_ref").applyInPandasWithState(
-        _track_delivery, CHANGE_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+        _track_delivery, TOTALS_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def _merge_totals(current: DataFrame, changes: DataFrame) -> DataFrame:
-    delta = changes.groupBy("merchant_account", "batch_number").agg(
-        F.sum("lines").alias("lines"), F.sum("gross_cents").alias("gross_cents"),
-        F.sum("gross_lines").alias("gross_lines"),
-        F.sum("null_gross_lines").alias("null_gross_lines"),
-        F.max("loaded_at").alias("last_loaded_at"))
-    both = current.unionByName(delta)
-    return both.groupBy("merchant_account", "batch_number").agg(
-        F.sum("lines").alias("lines"), F.sum("gross_cents").alias("gross_cents"),
-        F.sum("gross_lines").alias("gross_lines"),
-        F.sum("null_gross_lines").alias("null_gross_lines"),
-        F.max("last_loaded_at").alias("last_loaded_at")).where(F.col("lines") != 0)
+    return current.unionByName(changes).groupBy(*TOTALS_KEYS).agg(
+        *[F.sum(c).alias(c) for c in TOTALS_SCHEMA.fieldNames()[3:]]).where(F.col("lines") != 0)
 
 
 def batch_totals_stream(stream: DataFrame, table_path: str, checkpoint: str):
@@ -144,11 +126,12 @@ def batch_totals_stream(stream: DataFrame, table_path: str, checkpoint: str):
 def batch_totals_view(spark: SparkSession, table_path: str) -> DataFrame:
     """The running totals in report form."""
     t = VersionedTable(spark, table_path, TOTALS_SCHEMA).read()
-    gross = F.when(F.col("gross_lines") > 0,
-                   (F.col("gross_cents").cast("decimal(38,0)") / F.lit(100))
-                   .cast("decimal(28,2)"))
-    return t.select("merchant_account", "batch_number", "lines", gross.alias("gross"),
-                    "null_gross_lines", "last_loaded_at")
+    gross = F.when(F.sum("gross_lines") > 0,
+                   (F.sum("gross_cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)"))
+    return t.groupBy("merchant_account", "batch_number").agg(
+        F.sum("lines").alias("lines"), gross.alias("gross"),
+        F.sum("null_gross_lines").alias("null_gross_lines"),
+        F.timestamp_micros(F.nullif(F.max("loaded_us"), F.lit(0))).alias("last_loaded_at"))
 
 
 def run_batch_totals(spark: SparkSession, folder: str, pattern: str | None, table_path: str,
@@ -191,6 +174,20 @@ def run_curated_merge(spark: SparkSession, folder: str, pattern: str | None, log
     return curated_from_log(spark, log_path)
 
 
+def write_merged(merged: DataFrame, path: str) -> DataFrame:
+    """Write valid rows to ``table=curated`` and the others to ``table=quarantine``.
+
+    One pass writes both folders of ``path``; quarantined rows carry the first
+    rule they break. Returns the rows of both tables.
+    """
+    table = F.when(F.col("reason").isNull(), "curated").otherwise("quarantine")
+    (T.with_validation(merged).withColumn("table", table)
+     .write.mode("overwrite").partitionBy("table").parquet(path))
+    return merged.sparkSession.read.schema(
+        StructType([*SETTLEMENT_LINES.fields, StructField("reason", StringType()),
+                    StructField("table", StringType())])).parquet(path).drop("reason", "table")
+
+
 LATE_SCHEMA = StructType([
     StructField("psp_ref", StringType()),
     StructField("report_file", StringType()),
@@ -205,10 +202,10 @@ def late_rows_stream(stream: DataFrame, late_path: str, on_time_path: str, state
                      checkpoint: str, lateness_days: int = 30):
     """Split each micro-batch into late and on-time rows against the watermark.
 
-    The watermark in force for a micro-batch is the latest booking date of
-    all earlier micro-batches minus ``lateness_days``; rows of one batch never
-    move it for each other. Late rows are appended to their own table, on-time
-    rows to the table that feeds the batch totals.
+    The watermark in force for a report file is the latest booking date of all
+    files before it, in this or an earlier micro-batch, minus ``lateness_days``;
+    rows of one file never move it for each other. Late rows are appended to
+    their own table, on-time rows to the table that feeds the batch totals.
     """
     spark = stream.sparkSession
     seen = VersionedTable(spark, state_path, _EVENT_TIME)
@@ -219,13 +216,8 @@ def late_rows_stream(stream: DataFrame, late_path: str, on_time_path: str, state
             return
         prev = seen.read().first()
         latest = prev["max_txn_date"] if prev else None
-        if latest is not None:
-            mark = F.date_sub(F.lit(latest), lateness_days)
-            late = F.col("txn_date").isNotNull() & (F.col("txn_date") < mark)
-        else:
-            mark, late = F.lit(None).cast("date"), F.lit(False)
-        tagged = batch.withColumn("_late", late).withColumn("watermark", mark) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        tagged = (T.with_watermark(batch, lateness_days, latest).withColumn("_late", T.is_late())
+                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
         (tagged.where("_late").select(*LATE_SCHEMA.fieldNames(), "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(late_path))
@@ -238,3 +230,21 @@ def late_rows_stream(stream: DataFrame, late_path: str, on_time_path: str, state
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def run_late_rows(spark: SparkSession, folder: str, pattern: str | None, work: str,
+                  lateness_days: int = 30) -> DataFrame:
+    """Route late rows to ``<work>/late`` and total the others; returns the late rows.
+
+    On-time rows pass through ``<work>/on_time`` into the running batch totals in
+    ``<work>/totals``.
+    """
+    late, on_time = f"{work}/late", f"{work}/on_time"
+    run_to_end(late_rows_stream(report_stream(spark, folder, pattern), late, on_time,
+                                f"{work}/seen", f"{work}/checkpoint", lateness_days))
+    if not path_exists(spark, late):
+        return spark.createDataFrame([], LATE_SCHEMA)
+    rows = spark.readStream.schema(LOG_SCHEMA).parquet(on_time).drop("batch_id")
+    run_to_end(batch_totals_stream(rows, f"{work}/totals", f"{work}/totals-checkpoint"))
+    return spark.read.schema(StructType([*LATE_SCHEMA.fields, StructField("batch_id", LongType())])) \
+        .parquet(late).drop("batch_id")

@@ -85,8 +85,8 @@ def test_curated_merge_survives_restart_and_replay(spark, root, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def _line(ref, file, loaded, txn):
-    return (ref, "M", 1, "OR1", txn, None, "Settled", "EUR", Decimal("1.00"), "card", None, file,
+def _line(ref, file, loaded, txn, batch=1):
+    return (ref, "M", batch, "OR1", txn, None, "Settled", "EUR", Decimal("1.00"), "card", None, file,
             loaded)
 
 
@@ -119,3 +119,42 @@ def test_late_row_stream_matches_whole_table_rule(spark, tmp_path):
     assert got == rule
     assert spark.read.parquet(on_time).count() == sum(len(f) for f in files) - len(got)
     assert os.path.isdir(ckpt)
+
+
+def test_load_time_follows_a_line_into_another_batch(spark, tmp_path):
+    # Made-up deliveries: a2 moves from batch 1 to batch 2 in a later report file.
+    day, loads = dt.date(2020, 3, 1), [dt.datetime(2020, 3, d) for d in (1, 2, 3)]
+    files = [[_line("a1", "f1", loads[0], day)], [_line("a2", "f2", loads[1], day)],
+             [_line("a2", "f3", loads[2], day, batch=2)]]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, rows in enumerate(files):
+        out = str(tmp_path / f"stage{i}")
+        spark.createDataFrame(rows, SETTLEMENT_LINES).coalesce(1).write.parquet(out)
+        shutil.copy(glob.glob(f"{out}/part-*.parquet")[0], landing / f"f{i}.parquet")
+        got = SS.run_batch_totals(spark, str(landing), None, str(tmp_path / "totals"),
+                                  str(tmp_path / "ckpt"))
+    want = T.batch_running_totals(T.latest_delivery(
+        spark.createDataFrame([r for f in files for r in f], SETTLEMENT_LINES)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_merge_puts_invalid_rows_into_quarantine(spark, root, tmp_path):
+    lines = spark.read.parquet(f"{root}/settlement_lines.parquet")
+    merged = SS.write_merged(T.latest_delivery(lines), str(tmp_path / "merged"))
+    valid = spark.read.parquet(f"{tmp_path}/merged/table=curated")
+    invalid = spark.read.parquet(f"{tmp_path}/merged/table=quarantine")
+    assert valid.count() == T.curated(lines).count()
+    assert sorted(r.reason for r in invalid.collect()) == sorted(
+        r.reason for r in T.quarantine(lines).collect())
+    assert merged.count() == valid.count() + invalid.count()
+
+
+def test_on_time_rows_reach_the_batch_totals(spark, root, tmp_path):
+    late = SS.run_late_rows(spark, f"{root}", "settlement_lines.parquet", str(tmp_path))
+    totals = SS.batch_totals_view(spark, f"{tmp_path}/totals")
+    lines = spark.read.parquet(f"{root}/settlement_lines.parquet")
+    on_time = T.with_watermark(lines).where(~T.is_late())
+    want = T.batch_running_totals(T.latest_delivery(on_time))
+    assert late.count() == T.late_rows(lines).count()
+    assert totals.exceptAll(want).count() == 0 and want.exceptAll(totals).count() == 0
