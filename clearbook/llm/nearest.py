@@ -1,62 +1,62 @@
-"""Approximate nearest neighbours by inner product: a forest of hash prefixes.
+"""Nearest neighbours by inner product: every query meets every vector, block by block.
 
-Every tree gives a vector a string of 64 bits, one per random hyperplane; near
-vectors share long prefixes. A tree is cut into blocks by its first bits, and a
-block keeps its strings in a sorted array. A query finds the place of its own
-string there (the longest common prefixes lie around it) and climbs to shorter
-prefixes until that tree has given enough candidates. Candidates are scored
-exactly, in double precision.
+Vectors and queries are dealt at random into blocks of bounded size. Each pair of
+a query block and a vector block is one group: a matrix product finds the best
+vectors of the block for each query, and the best of all blocks are merged. The
+answer is exact at every table size, and a cluster of close vectors is spread over
+all blocks like any others.
 
-Vectors of different lengths get one more component that brings them to equal
-length, so the largest inner product also means the smallest angle.
+Embeddings in many dimensions lie almost equally far from each other. An index by
+hashes would have to look at a large share of the table to find the true
+neighbours, one row at a time, which costs more than the products do.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-TREES = 16
-#: Candidates that a query takes from each tree at least, and vectors per block.
-CANDIDATES = 3_000
-BLOCK = 16_000
-_KEYS = np.uint64(1) << np.arange(63, -1, -1, dtype=np.uint64)
+#: Numbers in a block of vectors or queries at most, on average, and blocks of vectors at least.
+BLOCK_NUMBERS = 4_000_000
+BLOCKS = 24
 
 
-def hash_strings(vectors: np.ndarray, longest: float, trees: int, seed: int,
-                 queries: bool = False) -> np.ndarray:
-    """One 64-bit string per vector and tree."""
-    extra = np.zeros(len(vectors)) if queries else np.sqrt(
-        np.maximum(0, longest**2 - (vectors**2).sum(1)))
-    planes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, trees * 64))
-    bits = (np.column_stack([vectors, extra]) @ planes > 0).reshape(len(vectors), trees, 64)
-    return (bits * _KEYS).sum(2, dtype=np.uint64)
+def best_in_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+                  wanted: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per query its number, and the ids and scores of its ``wanted`` best vectors."""
+    step = max(1, BLOCK_NUMBERS // len(vectors))
+    # Products of matrices round differently from row to row; what could be among the best is scored again.
+    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    for start in range(0, len(queries), step):
+        for q, rough in enumerate(queries[start:start + step] @ vectors.T, start):
+            near = np.arange(len(vectors))
+            if wanted < len(vectors):
+                near = np.flatnonzero(~(rough < np.partition(rough, -wanted)[-wanted] - slack[q]))
+            score = (vectors[near] * queries[q]).sum(1)
+            best = np.lexsort((ids[near], -score))[:wanted]
+            yield q, ids[near[best]], score[best]
 
 
-def prefix_range(sorted_strings: np.ndarray, string: int, wanted: int) -> tuple[int, int]:
-    """The part of a sorted array under the longest prefix of ``string`` with ``wanted`` entries."""
-    low, high = 0, 65
-    while high - low > 1:                                   # longest prefix by bisection
-        length = (low + high) // 2
-        begin, end = _under(sorted_strings, string, length)
-        low, high = (length, high) if end - begin >= wanted else (low, length)
-    return _under(sorted_strings, string, low)
+def paired_blocks(vectors: DataFrame, queries: DataFrame, blocks: int, query_blocks: int) -> DataFrame:
+    """``id, vector, query, block, query_block``: each query block beside each vector block."""
+    def dealt(n: int):
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
 
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-def _under(sorted_strings: np.ndarray, string: int, length: int) -> tuple[int, int]:
-    first = string >> (64 - length) << (64 - length)
-    last = first + (1 << (64 - length)) - 1
-    return (int(np.searchsorted(sorted_strings, np.uint64(first), "left")),
-            int(np.searchsorted(sorted_strings, np.uint64(last), "right")))
+    return (vectors.select("id", "vector", F.lit(False).alias("query"), dealt(blocks).alias("block"),
+                           every(query_blocks).alias("query_block"))
+            .union(queries.select("id", "vector", F.lit(True), every(blocks), dealt(query_blocks))))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, trees: int = TREES,
-                       candidates: int = CANDIDATES, seed: int = 3) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` best other vectors found per query.
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ``k`` best other vectors per query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on
     ``vec_id``. Nearest first, ties to the smaller ``vec_id``. Vectors that are
@@ -74,48 +74,26 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, trees: int = T
     members = (rows.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1)
                .drop("place"))
     asked = rows.where(is_query).groupBy("vector").agg(F.min("vec_id").alias("search_id"))
-    size, longest = rows.agg(F.count("*"), F.max(F.sqrt(F.aggregate(
-        "vector", F.lit(0.0), lambda a, x: a + x * x)))).first()
-    prefix = max(0, math.ceil(math.log2(max(1, size) / BLOCK)))
-
-    def place(batches):
-        for batch in batches:
-            if not len(batch):
-                continue
-            matrix = np.array(batch["vector"].tolist(), float)
-            query = batch["query"].to_numpy(bool)
-            strings = hash_strings(matrix, longest, trees, seed)
-            if query.any():
-                strings[query] = hash_strings(matrix[query], longest, trees, seed, True)
-            for tree in range(trees):
-                own = strings[:, tree]
-                yield batch.assign(tree=tree, string=own.view(np.int64), block=(
-                    (own >> np.uint64(64 - prefix)) if prefix else own * np.uint64(0)).astype(np.int64))
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        query = block["query"].to_numpy(bool)
-        strings = block["string"].to_numpy().view(np.uint64)
-        order = np.flatnonzero(~query)[np.argsort(strings[~query], kind="stable")]
-        matrix = np.array(block["vector"].tolist(), float)
-        ids, indexed = block["id"].to_numpy(), strings[order]
-        found = []
-        for q in np.flatnonzero(query):
-            begin, end = prefix_range(indexed, int(strings[q]), candidates)
-            near = order[begin:end]
-            score = np.einsum("ij,j->i", matrix[near], matrix[q])
-            best = np.lexsort((ids[near], -score))[:k + 1]
-            found.append(pd.DataFrame({"search_id": ids[q], "vec_id": ids[near[best]],
-                                       "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame(
-            {"search_id": [], "vec_id": [], "score": []})
-
-    union = members.select(F.col("vec_id").alias("id"), "vector", F.lit(False).alias("query")).union(
-        asked.select("search_id", "vector", F.lit(True)))
-    placed = union.mapInPandas(place, "id long, vector array<double>, query boolean, tree int, "
-                                      "string long, block long")
-    hits = (placed.groupBy("tree", "block")
-            .applyInPandas(search, "search_id long, vec_id long, score double")
-            .groupBy("search_id", "vec_id").agg(F.max("score").alias("score")))
+    size, questions = rows.agg(F.coalesce(F.sum(F.size("vector").cast("long")), F.lit(0)), F.coalesce(
+        F.sum(F.when(is_query, F.size("vector").cast("long"))), F.lit(0))).first()
+
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        query = group["query"].to_numpy(bool)
+        ids, found = group["id"].to_numpy(), []
+        if query.any() and not query.all():
+            matrix = np.array(group["vector"].tolist(), float)
+            asking = ids[query]
+            found = [(np.full(len(near), asking[q]), near, score) for q, near, score in best_in_block(
+                matrix[query], matrix[~query], ids[~query], k + 1)]
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("search_id", "vec_id", "score"), columns)))
+
+    hits = (paired_blocks(members.withColumnRenamed("vec_id", "id"),
+                          asked.withColumnRenamed("search_id", "id"),
+                          max(BLOCKS, math.ceil(size / BLOCK_NUMBERS)),
+                          max(1, math.ceil(questions / BLOCK_NUMBERS)))
+            .groupBy("block", "query_block")
+            .applyInPandas(search, "search_id long, vec_id long, score double"))
     best = Window.partitionBy("search_id").orderBy(F.desc("score"), "vec_id")
     hits = hits.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")

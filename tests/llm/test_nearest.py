@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clearbook.llm.nearest import nearest_neighbours
@@ -23,14 +24,14 @@ def test_recall_ties_and_unusable_vectors(spark):
            (None, [1.0] * 24), (5_080, [float("inf")] * 24)]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in points.items()] + odd,
                                   "vec_id long, embedding array<double>")
-    rows = nearest_neighbours(table, F.col("vec_id") % 20 == 0, candidates=400).collect()
+    rows = nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()
     found = {}
     for r in sorted(rows, key=lambda r: r["rank"]):
         found.setdefault(r.query_id, []).append(r.vec_id)
         assert abs(r.score - float(np.dot(points[r.query_id], points[r.vec_id]))) < 1e-9
     assert set(found) == {i for i in points if i % 20 == 0}
     recall = np.mean([len(set(found[q]) & set(brute(points, q))) / 20 for q in found])
-    assert recall > 0.9
+    assert recall == 1
     assert found[0] == list(range(3_000, 3_020))
     assert found[3_000] == [0, *range(3_001, 3_020)]
 
@@ -42,3 +43,18 @@ def test_few_and_no_vectors(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in rows) == [
         (0, 1, 1), (0, 2, 20), (20, 1, 1), (20, 2, 0)]
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_true_neighbours_are_found_in_a_large_table(spark):
+    points = np.random.default_rng(7).normal(size=(60_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(60_000), "embedding": points.tolist()}),
+                                  "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 1_500 == 0).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert set(found) == set(range(0, 60_000, 1_500))
+    for query, got in found.items():
+        scores = points @ points[query]
+        scores[query] = -2
+        assert got == np.argsort(-scores)[:20].tolist()
