@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from clearbook.llm.nearest import nearest_neighbours
+from clearbook.llm.nearest import nearest_neighbours, paired_blocks
 
 
 def brute(vectors, query, k=20):
@@ -58,3 +58,16 @@ def test_true_neighbours_are_found_in_a_large_table(spark):
         scores = points @ points[query]
         scores[query] = -2
         assert got == np.argsort(-scores)[:20].tolist()
+
+
+def test_a_cluster_of_close_vectors_is_spread_over_all_blocks(spark):
+    rng = np.random.default_rng(9)
+    points = rng.normal(size=(6_000, 16))
+    points[::3] = points[0] + 1e-6 * rng.normal(size=(2_000, 16))
+    table = spark.createDataFrame(pd.DataFrame({"id": range(6_000), "vector": points.tolist()}),
+                                  "id long, vector array<double>")
+    groups = (paired_blocks(table, table.where("id % 20 = 0"), 10, 3).groupBy("block", "query_block")
+              .agg(F.count_if(~F.col("query")).alias("vectors"), F.count_if("query").alias("queries"))
+              .collect())
+    assert len(groups) == 30
+    assert max(g.vectors for g in groups) < 750 and max(g.queries for g in groups) < 150
