@@ -1,17 +1,19 @@
-"""License notices in documents, found by MinHash bands and verified exactly.
-
-Documents are read in overlapping windows of words, long enough that every
-notice lies whole in one of them. Only word runs that occur in some notice are
-kept, which leaves a window's overlap with each notice unchanged. Every band is one
-MinHash value; a window that holds 80% of a notice shares at least one of 64
-bands with it unless chance is worse than one in a million, even when the window
-holds three notices of the same length. Candidates are then checked by the exact
-share of the notice's word runs that the window contains.
+"""License notices in documents: short notices, file headers and full texts.
+
+Every known text is a set of word runs. The runs of a document meet them in a
+join, so the share of a text that a stretch of the document holds is counted
+exactly, for one sentence as for thousands of words. The stretches overlap and follow the
+length of the known text, which lies whole in one of them.
+
+Related licenses share most of their words. A text that would also be found in the text
+of another license needs half of the runs that this rival lacks, such as those with
+its version number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,6 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 SHINGLE = 5
-BANDS = 64
 
 
 def _shingles(text: Column) -> Column:
@@ -43,43 +44,57 @@ def _shingles(text: Column) -> Column:
     return F.transform(F.array(tokens), runs)[0]
 
 
-def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES,
+def known_texts() -> list[tuple[str, str]]:
+    """License identifier and text of all short notices, file headers and full texts."""
+    texts = [(f.name.removesuffix(".txt").removesuffix(".header"), f.read_text("utf-8"))
+             for f in files("clearbook.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt")]
+    return [*NOTICES.items(), *sorted(texts)]
+
+
+def _known_runs(spark: SparkSession, known: Iterable[tuple[str, str]],
+                containment: float) -> DataFrame:
+    """The distinct runs of each known text, once per rival; ``own`` marks those the rival lacks."""
+    texts = [(row.license, row.runs, set(row.runs)) for row in spark.createDataFrame(
+        list(known), "license string, text string")
+        .select("license", _shingles(F.col("text")).alias("runs")).collect()]
+    rows = []
+    for i, (license, in_order, runs) in enumerate(texts):
+        rivals = [other for name, _, other in texts
+                  if name != license and len(runs & other) >= containment * len(runs)] or [runs]
+        stretch = len(in_order) * 5 // 4 + 8                        # room for inserted words
+        for j, rival in enumerate(rivals):
+            rows += [(i, license, len(runs), stretch, len(rivals), j, len(runs - rival), run,
+                      int(run not in rival)) for run in sorted(runs)]
+    return spark.createDataFrame(rows, "known int, license string, n_runs int, stretch int, "
+                                 "n_rivals int, rival int, n_own int, run string, own int")
+
+
+def scan_licenses(documents: DataFrame, known: Iterable[tuple[str, str]] | None = None,
                   containment: float = 0.8) -> DataFrame:
-    """``doc_id, license, containment, first_word`` for every notice in a document.
+    """``doc_id, license, containment, first_word`` for every license in a document.
 
-    One row per document and license with the best share found and the earliest
-    position (in words, from 0) of a run of the notice. Documents without a
-    notice, NULL and empty texts give no row. Rows that repeat a ``doc_id``
-    count as one document. A notice needs at least five words.
+    ``known`` has license identifiers and texts, by default ``known_texts()``. One
+    row per document and license with the best share found of one of its texts and
+    the earliest position (in words, from 0) of a run of such a text. Documents
+    without a notice, NULL and empty texts give no row. Rows that repeat a
+    ``doc_id`` count as one document. A known text needs at least five words.
     """
-    spark = documents.sparkSession
-    known = (spark.createDataFrame(list(notices.items()), "license string, text string")
-             .select("license", F.array_distinct(_shingles(F.col("text"))).alias("notice")))
-    runs = {run for row in known.collect() for run in row.notice}
-    longest = max(len(row.notice) for row in known.collect())
-    hits = (documents.select("doc_id", F.posexplode(_shingles(F.col("text"))).alias("at", "run"))
-            .where(F.col("run").isin(sorted(runs))))
-    part = F.floor(F.col("at") / longest)
-    windows = (hits.withColumn("window", F.explode(F.array(part, part - 1)))
-               .groupBy("doc_id", "window")
-               .agg(F.collect_set("run").alias("runs"), F.collect_list(
-                   F.struct("run", "at")).alias("places")))
-
-    def bands(runs: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.struct(
-            band.alias("band"),
-            F.array_min(F.transform(runs, lambda run: F.xxhash64(run, band))).alias("value")))
-
-    left = windows.withColumn("key", F.explode(bands(F.col("runs"))))
-    right = known.withColumn("key", F.explode(bands(F.col("notice"))))
-    share = F.size(F.array_intersect("runs", "notice")) / F.size("notice")
-    first = F.array_min(F.transform(
-        F.filter("places", lambda p: F.array_contains(F.col("notice"), p["run"])), lambda p: p["at"]))
-    return (left.join(F.broadcast(right), "key").select(
-        "doc_id", "license", share.alias("containment"), first.alias("first_word"))
-        .where(F.col("containment") >= containment)
-        .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))
+    runs = _known_runs(documents.sparkSession, known_texts() if known is None else known, containment)
+    part = F.floor(F.col("at") / F.col("stretch"))
+    text = ["doc_id", "known", "license", "n_runs", "n_rivals", "part"]
+    share = F.col("found") / F.col("n_runs")
+    return (documents.select("doc_id", F.posexplode(_shingles(F.col("text"))).alias("at", "run"))
+            .join(F.broadcast(runs), "run")
+            .withColumn("part", F.explode(F.array(part, part - 1)))
+            .groupBy(*text, "rival", "n_own", "run", "own").agg(F.min("at").alias("at"))
+            .groupBy(*text, "rival", "n_own").agg(F.count("*").alias("found"), F.min("at").alias("at"),
+                                                  F.sum("own").alias("found_own"))
+            .where((share >= containment) & (F.col("found_own") * 2 >= F.col("n_own")))
+            .groupBy(*text).agg(F.count("*").alias("beaten"), F.max(share).alias("share"),
+                                F.min("at").alias("at"))
+            .where("beaten = n_rivals")
+            .groupBy("doc_id", "license")
+            .agg(F.max("share").alias("containment"), F.min("at").alias("first_word")))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

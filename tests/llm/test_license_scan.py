@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clearbook.llm.license_scan import NOTICES, scan_licenses
+from clearbook.llm.license_scan import NOTICES, known_texts, scan_licenses
 
 
 def test_planted_notices_are_found_at_their_place(spark):
@@ -17,3 +17,15 @@ def test_planted_notices_are_found_at_their_place(spark):
     assert set(got) == expected | {(14, "MIT"), (None, "MIT")}
     assert all(got[i, name].first_word == i for i, name in enumerate(NOTICES))
     assert scan_licenses(documents.limit(0)).count() == 0
+
+
+def test_headers_and_full_texts_are_told_apart(spark):
+    filler = " ".join(f"w{i}" for i in range(300))
+    known = known_texts()
+    rows = [(i, f"{filler} {text} {filler}") for i, (_, text) in enumerate(known)]
+    rows.append((100, dict(known)["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd. nor")))
+    got = {}
+    for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, set()).add(r.license)
+    assert got == {i: {name} for i, (name, _) in enumerate(known)} | {100: {"BSD-3-Clause"}}
+    assert {"MIT", "BSD-2-Clause", "MPL-2.0", "LGPL-2.1", "GPL-2.0", "Apache-2.0"} <= {k for k, _ in known}
