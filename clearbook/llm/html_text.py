@@ -4,6 +4,10 @@ A page is flattened into text blocks. A block is described by its number of
 words and the share of them in links, by the same of the blocks around it, and
 by the element it stands in (article or page furniture). A decision tree,
 trained on the labelled blocks below, keeps or drops each block.
+
+Forms and names such as "sidebar" mark furniture, but they can also wrap a whole page.
+An article or main element inside ends such a mark. On a page without one, a wrapper
+that holds most of the words outside links is no furniture.
 """
 
 from __future__ import annotations
@@ -22,12 +26,17 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
                    "samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
-FURNITURE = frozenset("nav footer aside form menu dialog".split())
+FURNITURE = frozenset("nav footer aside menu dialog".split())
 FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|menu|nav\w*|"
     r"sidebar|footer|header|comments?|replies|share|social|related|subscribe|newsletter|popup|modal|"
     r"breadcrumbs?|login|search)(?:$|[\s_-])", re.I)
 
+#: Names that hold such a word but tell of a page's layout or an article's title.
+OTHER_NAME = re.compile(r"(?:has|is|no|with|without)[_-]|(?:entry|post|article|page|content)[_-]header", re.I)
+#: Share of a page's words outside links from which a wrapper is no furniture.
+WHOLE_PAGE = 0.8
+
 #: Labelled blocks: words, link share, the same of the block before and after,
 #: place (1 article, 0 unknown, -1 page furniture), and 1 for main text.
 LABELLED_BLOCKS = (
@@ -58,9 +67,13 @@ LABELLED_BLOCKS = (
 class BlockParser(HTMLParser):
     """Collects ``(text, words, link share, place)`` of a page's text blocks."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []     # tag, skipped, place
+        self.wrappers = wrappers                        # numbers of start tags that mark nothing
+        self.tags = self.plain_words = 0
+        self.marked: list[tuple[int, int, int]] = []    # depth, number and words before, while open
+        self.held: dict[int, int] = {}                  # words in each marked form or named element
         self.parts: list[str] = []
         self.link_words = 0
         self.links = 0
@@ -68,6 +81,12 @@ class BlockParser(HTMLParser):
         self.feed(re.sub(r"<[A-Za-z/!?][^<>]*\Z", "", html))
         self.close()
         self._end_block()
+        self._end_marks(0)
+
+    def _end_marks(self, depth: int) -> None:
+        while self.marked and self.marked[-1][0] >= depth:
+            _, number, before = self.marked.pop()
+            self.held[number] = self.plain_words - before
 
     def _inside(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, 0)
@@ -76,7 +95,8 @@ class BlockParser(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             words = len(text.split())
-            self.blocks.append((text, words, min(1.0, self.link_words / words), self._inside()[1]))
+            self.blocks.append((text, words, min(1.0, self.link_words / words),
+                                max(-1, self._inside()[1])))
         self.parts, self.link_words = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -89,11 +109,17 @@ class BlockParser(HTMLParser):
         skipped, place = self._inside()
         names = dict(attrs)
         named = f"{names.get('class') or ''} {names.get('id') or ''} {names.get('role') or ''}"
-        if tag in FURNITURE or tag == "header" and place != 1 or (
-                tag not in ("html", "body", *ARTICLE) and FURNITURE_NAME.search(named)):
-            place = -1
-        elif tag in ARTICLE and place == 0:
-            place = 1
+        by_name = tag not in ("html", "body") and any(
+            FURNITURE_NAME.search(name) and not OTHER_NAME.match(name) for name in named.split())
+        self.tags += 1
+        if tag in FURNITURE or tag == "header" and place != 1:
+            place = -2                                  # no article inside ends this mark
+        elif tag in ARTICLE:
+            if place == 0 or place == -1 and not by_name:
+                place = 1
+        elif (tag == "form" or by_name) and self.tags not in self.wrappers:
+            self.marked.append((len(self.open), self.tags, self.plain_words))
+            place = min(place, -1)
         self.links += tag == "a"
         self.open.append((tag, skipped or tag in SKIPPED or "hidden" in names, place))
 
@@ -104,6 +130,7 @@ class BlockParser(HTMLParser):
             if self.open[at][0] == tag:
                 self.links -= sum(t == "a" for t, _, _ in self.open[at:])
                 del self.open[at:]
+                self._end_marks(at)
                 break
             if tag in INLINE and self.open[at][0] not in INLINE:
                 break                                   # a stray end tag closes no block
@@ -113,6 +140,17 @@ class BlockParser(HTMLParser):
             self.parts.append(data)
             if self.links:
                 self.link_words += len(data.split())
+            else:
+                self.plain_words += len(data.split())
+
+
+def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
+    """The blocks of a page, read again without the marks of elements that wrap all of it."""
+    page = BlockParser(html)
+    wrappers = frozenset(n for n, words in page.held.items() if words >= WHOLE_PAGE * page.plain_words > 0)
+    if wrappers and all(place != 1 for *_, place in page.blocks):
+        page = BlockParser(html, wrappers)
+    return page.blocks
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
@@ -135,7 +173,7 @@ def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
 
 def main_text(html: str | None, tree) -> str:
     """The blocks of ``html`` that the tree keeps, one per line."""
-    blocks = BlockParser(html or "").blocks
+    blocks = text_blocks(html or "")
     edge = ("", 0, 0.0, 0)
     kept = []
     for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge]):

@@ -33,3 +33,17 @@ def test_length_of_a_paragraph_does_not_decide_its_place(spark):
             f"<footer>{menu}</footer>")
     pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
     assert extract_main_text(pages).first().text == "\n".join(article)
+
+
+def test_wrappers_of_the_whole_page_do_not_hide_the_article(spark):
+    text = " ".join(["word"] * 60)
+    menu = '<nav><a href="/">Home</a></nav><div class="ad">Buy now</div>'
+    article = f'<div class="entry-header"><h1>The title</h1></div><p>{text}</p><p>{text}</p>'
+    pages = [f'<form id="page">{menu}<div>{article}</div></form>',
+             f'<form>{menu}<article>{article}</article></form>',
+             f'<div class="content has-sidebar">{menu}<div>{article}</div></div>',
+             f'<div class="sidebar-left">{menu}<main>{article}</main></div>']
+    rows = [(i, "u", html) for i, html in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text.removeprefix("The title\n") for r in got] == [f"{text}\n{text}"] * 4
+    assert all(got[i].text.startswith("The title") for i in (1, 3))      # in an article or main element
