@@ -61,6 +61,17 @@ def test_bank_accounts_need_the_right_remainder_and_context_raises_scores(spark)
     assert found[3][-1].score > found[1][-1].score
 
 
+def test_bank_accounts_end_before_the_words_after_them(spark):
+    # Published example account numbers.
+    account = "DE89370400440532013000"
+    texts = [f"IBAN {account} BIC COBADEFFXXX", f"{account} The rest", f"{account} 2 times",
+             "DE89 3704 0044 0532 0130 00 NOW", f"{account} GB82 WEST 1234 5698 7654 32 A", f"{account}2"]
+    found = search(spark, texts)
+    assert [[s.span for s in found[i] if s.kind == "iban"] for i in range(6)] == [
+        [account], [account], [account], ["DE89 3704 0044 0532 0130 00"],
+        [account, "GB82 WEST 1234 5698 7654 32"], []]
+
+
 def test_empty_table_and_clashing_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, found int, email string")
     assert personal_data(empty).columns == ["doc_id", "found"]
