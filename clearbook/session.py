@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every clearbook job expects. AQE re-plans joins at runtime
 #: (broadcast when a side turns out small, split skewed partitions such as the
@@ -73,6 +73,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back from there.
+
+    Later jobs read the files, so neither they nor a lost executor repeat the
+    work behind ``df``. Empty tables keep their schema.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their reports unless told otherwise.
 
