@@ -95,17 +95,19 @@ def line_discrepancies(settlements: DataFrame, ledger: DataFrame, scope: Scope)
     """Raw settlement lines without an equal tagged ledger line of the same key.
 
     Pairing each settlement line with every tagged line of its key gives one
-    output row per pair whose measure is NULL or differs from the gross (a
-    NULL gross differs from everything), and one row per line with no partner.
-    Instead of materialising the pairs, the ledger side is reduced to the
-    number of lines per key and per (key, measure value): a settlement line of
-    gross ``g`` yields ``partners - equal(g)`` rows, or one row without
-    partners. The joins stay linear in the input; only the output repeats.
+    output row per pair whose measure is NULL or differs from a known gross, and
+    one row per line with no partner. A NULL gross beside a known measure is no
+    discrepancy. Instead of materialising the pairs, the ledger side is reduced
+    to the number of lines per key and per (key, measure value): a settlement
+    line of gross ``g`` yields ``partners - equal(g)`` rows, one of NULL gross as
+    many as there are NULL measures, and one without partners a single row. The
+    joins stay linear in the input; only the output repeats.
     """
     lines = tagged(ledger, scope).select(
         F.col("order_ref"), F.col("tran_date").alias("txn_date"),
         F.col(scope.measure).alias("measure"))
-    per_key = lines.groupBy("order_ref", "txn_date").agg(F.count(F.lit(1)).alias("_partners"))
+    per_key = lines.groupBy("order_ref", "txn_date").agg(
+        F.count(F.lit(1)).alias("_partners"), F.count("measure").alias("_known"))
     per_value = (lines.where(F.col("measure").isNotNull())
                  .groupBy("order_ref", "txn_date", F.col("measure").alias("gross"))
                  .agg(F.count(F.lit(1)).alias("_equal")))
@@ -114,6 +116,7 @@ def line_discrepancies(settlements: DataFrame, ledger: DataFrame, scope: Scope)
               .join(per_value, ["order_ref", "txn_date", "gross"], "left"))
     partners = F.coalesce(F.col("_partners"), F.lit(0))
     copies = F.when(partners == 0, F.lit(1)) \
+        .when(F.col("gross").isNull(), partners - F.col("_known")) \
         .otherwise(partners - F.coalesce(F.col("_equal"), F.lit(0)))
     return (joined
             .withColumn("_copies", copies)

@@ -47,12 +47,14 @@ def paid_orders(orders: DataFrame, years: Iterable[int] | None = None,
 def sale_lines(lines: DataFrame, orders: DataFrame, buyers: DataFrame, countries: DataFrame,
                products: DataFrame, region: str | None = None, any_region: bool = False,
                years: Iterable[int] | None = None,
-               months: Iterable[int] = range(1, 13)) -> DataFrame:
+               months: Iterable[int] = range(1, 13),
+               order_columns: Iterable[str] = ()) -> DataFrame:
     """Paid order lines with the buyer's country, all joins inner.
 
     ``region`` keeps one region (a NULL region never matches); ``any_region``
     keeps every non-NULL region; neither keeps all countries. Lines with an
-    unknown product, buyer or country drop out.
+    unknown product, buyer or country drop out. ``order_columns`` are further
+    columns of the order to carry along.
     """
     c = countries.select("country_id", F.col("country_name").alias("country"), "region")
     if region is not None:
@@ -60,7 +62,8 @@ def sale_lines(lines: DataFrame, orders: DataFrame, buyers: DataFrame, countries
     elif any_region:
         c = c.where(F.col("region").isNotNull())
     b = buyers.select("buyer_id", "country_id").join(c, "country_id")
-    o = paid_orders(orders, years, months).select("order_id", "buyer_id", "exec_date", "currency")
+    o = paid_orders(orders, years, months).select("order_id", "buyer_id", "exec_date", "currency",
+                                                  *order_columns)
     ob = o.join(b, "buyer_id")
     return (lines.join(ob, "order_id")
             .join(products.select("product_id", "product_family"), "product_id"))

@@ -13,10 +13,14 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearbook.operators import combinations as C
 from clearbook.operators import fx as X
 from clearbook.operators import ledger_checks as K
 from clearbook.operators import revenue as V
+from clearbook.operators.copies import copy_differences
+from clearbook.operators.settlement import latest_delivery
 from clearbook.plans.reconciliation import LEDGER_LINES_ENRICHED_SQL, ledger_table
+from clearbook.session import staged
 from clearbook.sources.files import read_text, replace_text
 from clearbook.sources.tables import Tables, read_table
 
@@ -110,6 +114,14 @@ def open_difference_revaluation(spark: SparkSession, root: str) -> DataFrame:
     return K.revalue_open_differences(comparison, X.clean_rates(t.fx_rates))
 
 
+def difference_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """For every order with an open difference: the fewest untagged documents that make it up."""
+    t = Tables(spark, root)
+    ledger = ledger_table(t)
+    differences = C.open_order_amounts(latest_delivery(t.settlement_lines), ledger)
+    return C.fewest_documents(staged(C.candidate_documents(ledger, differences), "combination-candidates"))
+
+
 DEFAULT_CHANGES_AFTER = dt.datetime(2020, 6, 30, tzinfo=dt.timezone.utc)
 
 
@@ -161,6 +173,14 @@ def ledger_sync_job(spark: SparkSession, root: str, copy_dir: str,
     return marker
 
 
+def ledger_copy_check(spark: SparkSession, root: str, copy_dir: str) -> DataFrame:
+    """Documents that are missing, extra or changed in the copy kept by ``ledger_sync_job``."""
+    docs = read_table(spark, root, "ledger_docs")
+    version = json.loads(read_text(spark, f"{copy_dir.rstrip('/')}/sync_state.json"))["version"]
+    copy = spark.read.schema(docs.schema).parquet(f"{copy_dir.rstrip('/')}/v{version}")
+    return copy_differences(docs, copy, "transaction_id")
+
+
 _LEDGER = f"ledger AS ({LEDGER_LINES_ENRICHED_SQL})"
 _CLEARING = "account_number IN (315700, 315710, 315720, 315820, 548201)"
 _MEASURE = "CASE WHEN merchant_account = 'KestrelAmericasUSD' THEN amount ELSE amount_foreign END"
@@ -338,3 +358,36 @@ FROM run LEFT JOIN LATERAL (
   SELECT r.rate FROM r WHERE r.currency = run.currency AND r.rate_date <= run.month_end
   ORDER BY r.rate_date DESC LIMIT 1) x ON true
 """
+
+DIFFERENCE_COMBINATIONS_SQL = f"""
+WITH {_LEDGER},
+s AS (SELECT merchant_account, order_ref, COALESCE(SUM(gross), 0) AS settled
+      FROM (SELECT *, row_number() OVER (PARTITION BY psp_ref ORDER BY loaded_at DESC, report_file DESC) AS n
+            FROM settlement_lines) WHERE n = 1 GROUP BY ALL),
+p AS (SELECT merchant_account, order_ref, COALESCE(SUM({_MEASURE}), 0) AS posted
+      FROM ledger WHERE batch_number IS NOT NULL AND {_CLEARING} GROUP BY ALL),
+o AS (SELECT merchant_account, order_ref, COALESCE(settled, 0) - COALESCE(posted, 0) AS open_amount
+      FROM s FULL JOIN p USING (merchant_account, order_ref)
+      WHERE merchant_account IS NOT NULL AND order_ref IS NOT NULL
+        AND COALESCE(settled, 0) <> COALESCE(posted, 0)),
+d AS (SELECT o.merchant_account AS m, o.order_ref AS r, open_amount, transaction_id AS t,
+             COALESCE(SUM(CASE WHEN o.merchant_account = 'KestrelAmericasUSD' THEN amount
+                               ELSE amount_foreign END), 0) AS v
+      FROM o JOIN ledger l ON l.order_ref = o.order_ref
+      WHERE l.merchant_account IS NULL AND l.batch_number IS NULL AND account_number = 311000
+      GROUP BY ALL),
+c AS (SELECT m, r, open_amount, [t] AS ids FROM d WHERE v = open_amount
+      UNION ALL
+      SELECT a.m, a.r, a.open_amount, [a.t, b.t] FROM d a JOIN d b ON b.m = a.m AND b.r = a.r AND b.t > a.t
+      WHERE a.v + b.v = a.open_amount
+      UNION ALL
+      SELECT a.m, a.r, a.open_amount, [a.t, b.t, c.t] FROM d a JOIN d b ON b.m = a.m AND b.r = a.r AND b.t > a.t
+      JOIN d c ON c.m = a.m AND c.r = a.r AND c.t > b.t WHERE a.v + b.v + c.v = a.open_amount
+      UNION ALL
+      SELECT a.m, a.r, a.open_amount, [a.t, b.t, c.t, e.t] FROM d a
+      JOIN d b ON b.m = a.m AND b.r = a.r AND b.t > a.t JOIN d c ON c.m = a.m AND c.r = a.r AND c.t > b.t
+      JOIN d e ON e.m = a.m AND e.r = a.r AND e.t > c.t WHERE a.v + b.v + c.v + e.v = a.open_amount)
+SELECT m AS merchant_account, r AS order_ref, CAST(open_amount AS DECIMAL(38, 2)) AS open_amount,
+       CAST(len(ids) AS INT) AS documents, ids AS transaction_ids
+FROM (SELECT *, row_number() OVER (PARTITION BY m, r ORDER BY len(ids), ids) AS n FROM c) WHERE n = 1
+"""

@@ -7,6 +7,7 @@ Functions of ``(spark, root, ...)`` read the sales tables under ``root``. The
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from clearbook.functions.columns import bounded_broadcast
 from clearbook.operators import fx as X
 from clearbook.operators import revenue as V
+from clearbook.operators import revenue_history as H
 from clearbook.plans.fx import FX_RATES_CLEAN_SQL
 from clearbook.sources.tables import Tables
 
@@ -74,6 +76,23 @@ def constant_currency_growth(spark: SparkSession, root: str, region: str = "ROW"
     return V.constant_currency_growth(sales, clean, base_year, current_year)
 
 
+def growth_drivers(spark: SparkSession, root: str, region: str = "ROW", base_year: int = 2018,
+                   current_year: int = 2019, months: Iterable[int] = H1) -> DataFrame:
+    """Revenue growth per country by volume, product mix, price, currency and product range."""
+    sales = _converted(spark, root, region, (base_year, current_year), months)
+    return H.growth_drivers(sales, base_year, current_year)
+
+
+def revenue_as_known_on(spark: SparkSession, root: str, region: str = "ROW",
+                        first: dt.date = dt.date(2018, 1, 31),
+                        last: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Growth as every month's report showed it, beside the same figures by today's knowledge."""
+    t = Tables(spark, root)
+    sales = V.sale_lines(t.order_lines, t.sales_orders, t.buyers, t.countries, t.products, region=region,
+                         years=range(first.year - 1, last.year + 1), order_columns=["created_at"])
+    return H.growth_as_known(sales, t.fx_rates, first, last)
+
+
 def yoy_revenue_all_regions(spark: SparkSession, root: str, first_current: int = 2018,
                             last_current: int = 2020) -> DataFrame:
     """Year-over-year revenue per region and country for consecutive full years."""
@@ -140,7 +159,7 @@ def sales_without_rate(spark: SparkSession, root: str) -> DataFrame:
 
 _SALES = """
 SELECT l.order_id, l.line_no, l.product_id, l.quantity, c.country_name AS country, c.region,
-       o.exec_date, o.currency, l.amount_total
+       o.exec_date, o.currency, l.amount_total, o.created_at
 FROM order_lines l
 JOIN sales_orders o ON l.order_id = o.order_id
 JOIN buyers b ON o.buyer_id = b.buyer_id
@@ -297,3 +316,36 @@ SELECT s.order_id, s.line_no, s.currency, s.exec_date, s.amount_total FROM ({_SA
 WHERE NOT EXISTS (SELECT 1 FROM fx_rates r WHERE r.rate_date = s.exec_date
                   AND r.currency = s.currency AND r.rate IS NOT NULL AND r.rate <> 0)
 """
+
+REVENUE_AS_KNOWN_ON_SQL = f"""
+WITH s AS (SELECT country, currency, exec_date, amount_total, CAST(created_at AS DATE) AS entered
+           FROM ({_SALES}) WHERE region = 'ROW'),
+r AS (SELECT rate_date, currency, rate, published_at FROM fx_rates WHERE rate > 0),
+k AS (SELECT last_day(CAST(m AS DATE)) AS known_on
+      FROM range(DATE '2018-01-01', DATE '2020-12-02', INTERVAL 1 MONTH) t(m)),
+known AS (SELECT known_on, rate_date, currency, rate FROM (
+            SELECT *, row_number() OVER (PARTITION BY known_on, rate_date, currency
+                                         ORDER BY published_at DESC, rate DESC) AS n
+            FROM k JOIN r ON CAST(published_at AS DATE) <= known_on) WHERE n = 1),
+final AS (SELECT rate_date, currency, rate FROM (
+            SELECT *, row_number() OVER (PARTITION BY rate_date, currency
+                                         ORDER BY published_at DESC, rate DESC) AS n FROM r) WHERE n = 1),
+t AS (SELECT k.known_on, country,
+             COALESCE(SUM(s.amount_total / n.rate::DOUBLE)
+                      FILTER (WHERE entered <= k.known_on AND year(exec_date) < year(k.known_on)), 0) AS usd_base,
+             COALESCE(SUM(s.amount_total / n.rate::DOUBLE)
+                      FILTER (WHERE entered <= k.known_on AND year(exec_date) = year(k.known_on)), 0) AS usd_current,
+             COALESCE(SUM(s.amount_total / f.rate::DOUBLE)
+                      FILTER (WHERE year(exec_date) < year(k.known_on)), 0) AS final_base,
+             COALESCE(SUM(s.amount_total / f.rate::DOUBLE)
+                      FILTER (WHERE year(exec_date) = year(k.known_on)), 0) AS final_current
+      FROM k JOIN s ON year(exec_date) IN (year(k.known_on), year(k.known_on) - 1)
+                   AND month(exec_date) <= month(k.known_on)
+      JOIN final f ON f.rate_date = s.exec_date AND f.currency = s.currency
+      LEFT JOIN known n ON n.known_on = k.known_on AND n.rate_date = s.exec_date AND n.currency = s.currency
+      GROUP BY ALL)
+SELECT known_on, country, usd_base, usd_current,
+       round((usd_current - usd_base) / NULLIF(usd_base, 0) * 100, 2) AS yoy_usd_pct, final_base, final_current,
+       round((final_current - final_base) / NULLIF(final_base, 0) * 100, 2) AS final_yoy_pct
+FROM t
+"""

@@ -7,9 +7,12 @@ table and its quarantine side by side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clearbook.operators import chains as C
+from clearbook.operators import reserve as R
 from clearbook.operators import sales as S
 from clearbook.operators import settlement as T
 from clearbook.sources.tables import Tables, read_table
@@ -59,6 +62,12 @@ def settlement_lifecycle_chains(spark: SparkSession, root: str) -> DataFrame:
     return C.resolve_chains(deliveries.select("psp_ref", "original_ref"))
 
 
+def chargeback_reserve(spark: SparkSession, root: str,
+                       month_end: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """Chargebacks still to be expected per merchant account and month of payment."""
+    return R.chargeback_reserve(T.latest_delivery(_settlements(spark, root)), month_end)
+
+
 def refunds_exceeding_payment(spark: SparkSession, root: str) -> DataFrame:
     """Payments whose refunds together exceed the amount paid."""
     return T.refunds_exceeding(T.latest_delivery(_settlements(spark, root)))
@@ -179,3 +188,21 @@ SELECT merchant_account, month_start, payment_method, count(*) AS payments,
             AS DOUBLE) / count(*) AS chargeback_rate
 FROM p GROUP BY merchant_account, month_start, payment_method
 """
+
+CHARGEBACK_RESERVE_SQL = f"""
+WITH d AS (SELECT *, COALESCE(gross, 0) AS g, year(txn_date) * 12 + month(txn_date) AS m
+           FROM ({_DELIVERIES}) WHERE txn_date <= DATE '2019-12-31'),
+p AS (SELECT * FROM d WHERE record_type = 'Settled'),
+b AS (SELECT p.merchant_account AS a, p.m, greatest(c.m - p.m, 0) AS age, SUM(-c.g) AS charged
+      FROM d c JOIN p ON p.psp_ref = c.original_ref WHERE c.record_type = 'Chargeback' GROUP BY ALL),
+t AS (SELECT merchant_account AS a, m, CAST(date_trunc('month', txn_date) AS DATE) AS booking_month,
+             SUM(g) AS payments, 2019 * 12 + 12 - m AS reached FROM p GROUP BY ALL),
+r AS (SELECT a, age, COALESCE((SELECT SUM(charged) FROM b WHERE b.a = x.a AND b.age = x.age)::DOUBLE
+                              / NULLIF((SELECT SUM(payments) FROM t WHERE t.a = x.a AND reached >= x.age), 0)::DOUBLE,
+                              0) AS rate
+      FROM (SELECT DISTINCT a, age FROM b) x)
+SELECT a AS merchant_account, booking_month, CAST(payments AS DECIMAL(28, 2)) AS payments,
+       CAST(COALESCE((SELECT SUM(charged) FROM b WHERE b.a = t.a AND b.m = t.m), 0) AS DECIMAL(28, 2)) AS charged_back,
+       payments::DOUBLE * COALESCE((SELECT SUM(rate) FROM r WHERE r.a = t.a AND r.age > t.reached), 0) AS reserve
+FROM t
+"""

@@ -28,7 +28,8 @@ CASES = [
     (lc, "ledger_changes_since"),
     (sl, "sales_order_quarantine"), (sl, "order_lines_distinct"),
     (st, "chargeback_rates"), (lc, "ledger_lines_in_usd"),
-    (lc, "open_difference_revaluation"),
+    (lc, "open_difference_revaluation"), (lc, "difference_combinations"),
+    (st, "chargeback_reserve"),
 ]
 
 

@@ -137,6 +137,17 @@ def test_split_payment_is_flagged_line_by_line(spark):
     assert R.line_discrepancies(s, ledger, SCOPE).count() == 4
 
 
+def test_null_gross_differs_only_from_a_null_measure(spark):
+    led = Ledger()
+    led.doc("K", D0, [(1, "10.00"), (2, "20.00")])
+    led.doc("N", D0, [(1, None), (2, None), (1, "5.00")])
+    s = _settlements(spark, [_settle("K", None), _settle("N", None), _settle("none", None),
+                             _settle("N", "5.00")])
+    got = [(r.order_ref, r.amount) for r in R.line_discrepancies(s, led.frames(spark), SCOPE).collect()]
+    assert sorted(got, key=str) == sorted(
+        [("N", None)] * 2 + [("none", None)] + [("N", Decimal("5.00"))] * 2, key=str)
+
+
 def test_refund_with_cents_never_matches_a_truncated_credit_note(spark):
     led = Ledger()
     led.doc("R", D0, [(1, "30.00")])
