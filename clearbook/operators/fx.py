@@ -149,10 +149,3 @@ def cross_rates(clean: DataFrame) -> DataFrame:
             .where(F.col("from_currency") != F.col("to_currency"))
             .select("rate_date", "from_currency", "to_currency",
                     (F.col("_to_rate") / F.col("_from_rate")).cast("double").alias("cross_rate")))
-
-
-def latest_rates(clean: DataFrame) -> DataFrame:
-    """Per currency, the clean row of its latest day."""
-    latest = F.max(F.struct("rate_date", "rate", "published_at")).alias("_l")
-    return clean.groupBy("currency").agg(latest).select(
-        "currency", "_l.rate_date", "_l.rate", "_l.published_at")

@@ -22,8 +22,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clearbook.functions.columns import truncate_to_long
+from clearbook.sources.schemas import LEDGER_ACCOUNTS, LEDGER_DOCS, LEDGER_LINES, SUBSIDIARIES
 
 #: Clearing accounts that card settlements post to.
 CLEARING_ACCOUNTS = (315700, 315710, 315720, 315820, 548201)
@@ -40,6 +42,11 @@ ACCOUNT_COLUMNS = ["account_number", "account_name", "account_type"]
 SUBSIDIARY_COLUMNS = ["subsidiary_name", "base_currency", "country_id"]
 ENRICHED_COLUMNS = LINE_COLUMNS + DOC_COLUMNS + ACCOUNT_COLUMNS + SUBSIDIARY_COLUMNS
 
+ENRICHED_SCHEMA = StructType([
+    field for name in ENRICHED_COLUMNS for field in
+    {f.name: f for table in (SUBSIDIARIES, LEDGER_ACCOUNTS, LEDGER_DOCS, LEDGER_LINES) for f in table}.values()
+    if field.name == name])
+
 POSTING_KEYS = ["order_ref", "txn_date", "transaction_id", "batch_number", "merchant_account",
                 "account_id", "subsidiary_id"]
 

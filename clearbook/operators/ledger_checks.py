@@ -30,51 +30,50 @@ def all_batches_comparison(settlements: DataFrame, ledger: DataFrame,
                            by_currency: bool = False) -> DataFrame:
     """Settlement and tagged ledger totals of every batch and key, fully matched.
 
-    Keys pair when merchant, batch, order and date are all equal (NULL never
-    pairs). Amounts are exact on both sides. Adds ``status``: 'equal',
-    'differing', 'settlement_only' or 'ledger_only'. With ``by_currency`` the
-    currency (the settlement lines', the ledger measure's) is one more key
-    column, so amounts in different currencies never net, and the output
-    carries it as ``currency``.
+    With ``by_currency`` the currency (the settlement lines', the ledger
+    measure's) is one more key column, so amounts in different currencies never
+    net, and the output carries it as ``currency``. See ``match_totals``.
     """
-    s_cur = [F.col("currency").alias("s_currency")] if by_currency else []
-    l_cur = [measure_currency_for_line().alias("l_currency")] if by_currency else []
-    s = (settlements.groupBy("merchant_account", "batch_number", "order_ref", "txn_date", *s_cur)
-         .agg(F.sum("gross").alias("settlement_amount"))
-         .select(F.col("merchant_account").alias("s_merchant"),
-                 F.col("batch_number").alias("s_batch"),
-                 F.col("order_ref").alias("settlement_ref"),
-                 F.col("txn_date").alias("settlement_date"), "settlement_amount",
-                 *(["s_currency"] if by_currency else []), F.lit(True).alias("_in_s")))
-    le = (_clearing(ledger)
-          .where(F.col("merchant_account").isNotNull() & F.col("batch_number").isNotNull())
-          .groupBy("merchant_account", "batch_number", "order_ref", "tran_date", *l_cur)
-          .agg(F.sum(measure_for_line()).alias("ledger_amount"))
-          .select(F.col("merchant_account").alias("l_merchant"),
-                  F.col("batch_number").alias("l_batch"),
-                  F.col("order_ref").alias("ledger_ref"),
-                  F.col("tran_date").alias("ledger_date"), "ledger_amount",
-                  *(["l_currency"] if by_currency else []), F.lit(True).alias("_in_l")))
-    cond = ((F.col("s_merchant") == F.col("l_merchant")) & (F.col("s_batch") == F.col("l_batch"))
-            & (F.col("settlement_ref") == F.col("ledger_ref"))
-            & (F.col("settlement_date") == F.col("ledger_date")))
-    if by_currency:
-        cond = cond & (F.col("s_currency") == F.col("l_currency"))
+    s_cur = [F.col("currency")] if by_currency else []
+    l_cur = [measure_currency_for_line().alias("currency")] if by_currency else []
+    settled = settlements.groupBy(*BATCH_KEYS, "order_ref", "txn_date", *s_cur) \
+        .agg(F.sum("gross").alias("amount"))
+    posted = (_clearing(ledger)
+              .where(F.col("merchant_account").isNotNull() & F.col("batch_number").isNotNull())
+              .groupBy(*BATCH_KEYS, "order_ref", F.col("tran_date").alias("txn_date"), *l_cur)
+              .agg(F.sum(measure_for_line()).alias("amount")))
+    return match_totals(settled, posted)
+
+
+def match_totals(settled: DataFrame, posted: DataFrame) -> DataFrame:
+    """Totals per merchant, batch, order and date from both sides, fully matched.
+
+    Both frames have these four keys, an optional ``currency`` as a fifth, and
+    ``amount``. Keys pair when all of them are equal (NULL never pairs). Amounts
+    are compared exactly. Adds ``status``: 'equal', 'differing',
+    'settlement_only' or 'ledger_only'.
+    """
+    keys = [c for c in settled.columns if c != "amount"]
+    s = settled.select(F.struct(*keys).alias("s"), F.col("amount").alias("settlement_amount"),
+                       *[F.col(k).alias(f"s_{k}") for k in keys])
+    le = posted.select(F.struct(*keys).alias("l"), F.col("amount").alias("ledger_amount"),
+                       *[F.col(k).alias(f"l_{k}") for k in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (F.col(f"s_{k}") == F.col(f"l_{k}"))
     joined = s.join(le, cond, "full")
-    paired = F.col("_in_s").isNotNull() & F.col("_in_l").isNotNull()
-    status = (F.when(paired & (F.col("settlement_amount") == F.col("ledger_amount")), "equal")
-              .when(paired, "differing")
-              .when(F.col("_in_s").isNotNull(), "settlement_only")
-              .otherwise("ledger_only"))
-
-    def side(s_name: str, l_name: str) -> Column:
-        return F.when(F.col("_in_s").isNotNull(), F.col(s_name)).otherwise(F.col(l_name))
-    currency = [side("s_currency", "l_currency").alias("currency")] if by_currency else []
+    in_s, in_l = F.col("s").isNotNull(), F.col("l").isNotNull()
+    status = (F.when(in_s & in_l & (F.col("settlement_amount") == F.col("ledger_amount")), "equal")
+              .when(in_s & in_l, "differing").when(in_s, "settlement_only").otherwise("ledger_only"))
+
+    def side(k: str) -> Column:
+        return F.when(in_s, F.col(f"s_{k}")).otherwise(F.col(f"l_{k}")).alias(k)
     return joined.select(
-        side("s_merchant", "l_merchant").alias("merchant_account"),
-        side("s_batch", "l_batch").alias("batch_number"),
-        "settlement_ref", "settlement_date", "settlement_amount",
-        "ledger_ref", "ledger_date", "ledger_amount", status.alias("status"), *currency)
+        side("merchant_account"), side("batch_number"),
+        F.col("s_order_ref").alias("settlement_ref"), F.col("s_txn_date").alias("settlement_date"),
+        "settlement_amount", F.col("l_order_ref").alias("ledger_ref"),
+        F.col("l_txn_date").alias("ledger_date"), "ledger_amount", status.alias("status"),
+        *[side(k) for k in keys if k == "currency"])
 
 
 def all_batches_differences(comparison: DataFrame) -> DataFrame:

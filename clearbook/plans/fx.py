@@ -21,12 +21,6 @@ def fx_rates_clean(spark: SparkSession, root: str) -> DataFrame:
     return X.clean_rates(_rates(spark, root))
 
 
-def write_clean_rates(spark: SparkSession, root: str, out_path: str) -> str:
-    """Write the cleaned rate table, replacing an earlier copy."""
-    fx_rates_clean(spark, root).write.mode("overwrite").parquet(out_path)
-    return out_path
-
-
 def fx_rates_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unusable rate rows, once each, with their reason and repeat count."""
     return X.quarantined_rates(_rates(spark, root))

@@ -185,10 +185,10 @@ _LEDGER = f"ledger AS ({LEDGER_LINES_ENRICHED_SQL})"
 _CLEARING = "account_number IN (315700, 315710, 315720, 315820, 548201)"
 _MEASURE = "CASE WHEN merchant_account = 'KestrelAmericasUSD' THEN amount ELSE amount_foreign END"
 
-_ALL_BATCHES = f"""
+_ALL_BATCHES_FROM = f"""
 WITH {_LEDGER},
 s AS (SELECT merchant_account, batch_number, order_ref, txn_date, SUM(gross) AS amount
-      FROM settlement_lines GROUP BY ALL),
+      FROM %s GROUP BY ALL),
 l AS (SELECT merchant_account, batch_number, order_ref, tran_date, SUM({_MEASURE}) AS amount
       FROM ledger WHERE merchant_account IS NOT NULL AND batch_number IS NOT NULL AND {_CLEARING}
       GROUP BY ALL),
@@ -208,12 +208,20 @@ c AS (SELECT CASE WHEN in_s THEN sm ELSE lm END AS merchant_account,
                   WHEN in_s THEN 'settlement_only' ELSE 'ledger_only' END AS status
       FROM j)
 """
-
-ALL_BATCHES_DIFFERENCES_SQL = _ALL_BATCHES + """
+_ALL_BATCHES = _ALL_BATCHES_FROM % "settlement_lines"
+_DIFFERENCES = """
 SELECT merchant_account, batch_number, settlement_ref, settlement_date, settlement_amount,
        ledger_ref, ledger_date, ledger_amount FROM c WHERE status <> 'equal'
 """
 
+ALL_BATCHES_DIFFERENCES_SQL = _ALL_BATCHES + _DIFFERENCES
+
+#: The same over the latest delivery of every settlement line.
+DELIVERED_DIFFERENCES_SQL = _ALL_BATCHES_FROM % """
+     (SELECT * FROM settlement_lines
+      QUALIFY row_number() OVER (PARTITION BY psp_ref ORDER BY loaded_at DESC, report_file DESC) = 1)
+""" + _DIFFERENCES
+
 ALL_BATCHES_SUMMARY_SQL = _ALL_BATCHES + """
 SELECT merchant_account, batch_number,
        count(*) FILTER (WHERE status <> 'ledger_only') AS settlement_keys,

@@ -35,7 +35,7 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _batch_report(name: str, fn, in_order: Callable[[DataFrame], DataFrame] | None = None):
@@ -66,7 +66,7 @@ untagged_lines_for_batch_orders = _batch_report("untagged_lines_for_batch_orders
 
 
 def ledger_lines_enriched(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The joined ledger, written once as the shared table (partitioned by merchant and batch)."""
+    """The joined ledger, written once as the shared table (one folder per merchant account)."""
     path = reconciliation.write_ledger_table(spark, root, _target(spark, "ledger", out_dir))
     return reconciliation.shared_ledger(spark, path)
 
@@ -107,22 +107,17 @@ def settlement_quarantine(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(paths["quarantine"]).select(*T.SETTLEMENT_COLUMNS, "reason")
 
 
-def _all_batches(spark: SparkSession, root: str, out_dir: str | None) -> dict[str, str]:
-    return ledger_checks.all_batches_job(spark, root, _target(spark, "all_batches", out_dir))
-
-
 def all_batches_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The status table of every merchant batch, written and read back."""
-    return spark.read.parquet(_all_batches(spark, root, out_dir)["summary"])
+    return publish(ledger_checks.all_batches_summary(spark, root),
+                   f"{_target(spark, 'all_batches', out_dir)}/summary")
 
 
 def all_batches_differences(spark: SparkSession, root: str,
                             out_dir: str | None = None) -> DataFrame:
     """Every differing key, written with one folder per merchant account."""
-    path = _all_batches(spark, root, out_dir)["differences"]
-    return spark.read.parquet(path).select(
-        "merchant_account", "batch_number", "settlement_ref", "settlement_date",
-        "settlement_amount", "ledger_ref", "ledger_date", "ledger_amount")
+    return publish(ledger_checks.all_batches_differences(spark, root),
+                   f"{_target(spark, 'all_batches', out_dir)}/differences", ["merchant_account"])
 
 
 def yoy_revenue_all_regions(spark: SparkSession, root: str,

@@ -105,13 +105,6 @@ def yoy_revenue_all_regions(spark: SparkSession, root: str, first_current: int =
                                  "country"])
 
 
-def write_yoy_all_regions(spark: SparkSession, root: str, out_path: str) -> str:
-    """Write the all-regions report as a table partitioned by region."""
-    yoy_revenue_all_regions(spark, root).hint("rebalance", "region").write.mode("overwrite") \
-        .partitionBy("region").parquet(out_path)
-    return out_path
-
-
 def _paid(t: Tables) -> DataFrame:
     return V.paid_lines(t.order_lines, t.sales_orders)
 

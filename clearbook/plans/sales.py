@@ -22,18 +22,6 @@ def order_lines_distinct(spark: SparkSession, root: str) -> DataFrame:
     return S.distinct_lines(Tables(spark, root).order_lines)
 
 
-def write_clean_lines(spark: SparkSession, root: str, out_path: str) -> str:
-    """Write the de-duplicated line table, replacing an earlier copy."""
-    order_lines_distinct(spark, root).write.mode("overwrite").parquet(out_path)
-    return out_path
-
-
-def write_order_quarantine(spark: SparkSession, root: str, out_path: str) -> str:
-    """Write the order quarantine table, replacing an earlier copy."""
-    sales_order_quarantine(spark, root).write.mode("overwrite").parquet(out_path)
-    return out_path
-
-
 def approx_monthly_buyers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per month and country."""
     t = Tables(spark, root)

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clearbook.plans.ledger_checks import DELIVERED_DIFFERENCES_SQL
 from clearbook.session import work_folder
-from clearbook.sources.schemas import FX_RATES, LEDGER_DOCS, SALES_ORDERS
+from clearbook.sources.schemas import FX_RATES, LEDGER_DOCS, SALES_ORDERS, SETTLEMENT_LINES
 from clearbook.sources.tables import Tables, read_table, stream_location
+from clearbook.streaming import differences as D
 from clearbook.streaming import feeds
 from clearbook.streaming import settlement as SS
 from clearbook.streaming.sink import run_to_end
@@ -76,8 +78,23 @@ def ledger_change_stream_untagged(spark: SparkSession, root: str) -> DataFrame:
     return feeds.read_result(spark, f"{w}/table", feeds.UNTAGGED_SCHEMA)
 
 
+def live_batch_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Open differences of every batch after both feeds, read side by side, have ended."""
+    w = work_folder(spark, "live-differences")
+    t = Tables(spark, root)
+    settlements = feeds.table_stream(spark, SETTLEMENT_LINES, *stream_location(spark, root, "settlement_lines"))
+    docs = feeds.table_stream(spark, LEDGER_DOCS, *stream_location(spark, root, "ledger_docs"))
+    for query in [D.settlement_changes_stream(settlements, f"{w}/table", f"{w}/settlement-checkpoint"),
+                  D.ledger_changes_stream(docs, t.ledger_lines, t.ledger_accounts, t.subsidiaries,
+                                          f"{w}/table", f"{w}/ledger-checkpoint")]:
+        run_to_end(query)
+    return D.open_differences(spark, f"{w}/table")
+
+
 # Final results stated in plain SQL over the whole tables.
 
+LIVE_BATCH_DIFFERENCES_SQL = DELIVERED_DIFFERENCES_SQL
+
 _DELIVERIES = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY psp_ref

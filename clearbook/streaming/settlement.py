@@ -3,10 +3,9 @@
 Three jobs read the processor's report files as they land:
 
 * ``batch_totals_stream`` keeps lines, gross and NULL-gross counts per
-  merchant batch current. Spark's state store keeps the chosen delivery of
-  every ``psp_ref`` (one small state row per key); when a later delivery
-  arrives the job emits a retraction of the old line and the new line, and the
-  per-batch totals absorb those changes. A second delivery therefore replaces
+  merchant batch current. Spark's state store keeps the deliveries of every
+  ``psp_ref``; when a later delivery arrives the job takes the old line back and
+  adds the new one, and the per-batch totals absorb those changes. A second delivery therefore replaces
   rather than adds, and a replayed file changes nothing.
 * ``curated_log_stream`` appends each micro-batch's chosen deliveries to a log
   partitioned by micro-batch id; the curated table is the latest delivery per
@@ -18,26 +17,15 @@ Three jobs read the processor's report files as they land:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType)
 
 from clearbook.operators import settlement as T
 from clearbook.sources.files import path_exists
 from clearbook.sources.schemas import SETTLEMENT_LINES
 from clearbook.streaming.sink import VersionedTable, run_to_end
-
-_STATE = StructType([
-    StructField("merchant_account", StringType()),
-    StructField("batch_number", IntegerType()),
-    StructField("loaded_us", LongType()),
-    StructField("report_file", StringType()),
-    StructField("gross_cents", LongType()),
-])
+from clearbook.streaming.versions import latest_version_changes
 
 #: Changes to the totals, and the totals themselves, per batch and load time (in
 #: microseconds), so that a line that leaves a batch also takes its load time along.
@@ -64,43 +52,18 @@ def report_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder)
 
 
-def _change(row, sign: int) -> dict:
-    cents = row["gross_cents"]
-    has = cents is not None and not pd.isna(cents)
-    return {"merchant_account": row["merchant_account"], "batch_number": row["batch_number"],
-            "loaded_us": row["loaded_us"], "lines": sign, "gross_cents": sign * int(cents) if has else None,
-            "gross_lines": sign if has else 0, "null_gross_lines": 0 if has else sign}
-
-
-def _track_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Keep the chosen delivery of one psp_ref; emit a retraction and an addition on change."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded_us", "report_file"], kind="stable")
-    best = rows.iloc[-1]
-    if state.exists:
-        m, b, loaded, report, cents = state.get
-        if (best["loaded_us"], best["report_file"]) <= (loaded, report):
-            return
-        old = {"merchant_account": m, "batch_number": b, "loaded_us": loaded,
-               "gross_cents": cents}
-        changes = [_change(old, -1), _change(best, +1)]
-    else:
-        changes = [_change(best, +1)]
-    cents = best["gross_cents"]
-    state.update((best["merchant_account"], int(best["batch_number"])
-                  if not pd.isna(best["batch_number"]) else None,
-                  int(best["loaded_us"]), best["report_file"],
-                  None if pd.isna(cents) else int(cents)))
-    yield pd.DataFrame(changes, columns=TOTALS_SCHEMA.fieldNames())
-
-
 def delivery_changes(stream: DataFrame) -> DataFrame:
-    """Per ``psp_ref`` keep the chosen delivery in state and emit changed lines."""
+    """Lines that join or leave the totals as the chosen delivery of a ``psp_ref`` changes."""
     keyed = stream.select("psp_ref", "merchant_account", "batch_number", "report_file",
                           F.coalesce(F.unix_micros("loaded_at"), F.lit(0)).alias("loaded_us"),
                           (F.col("gross") * F.lit(100)).cast("long").alias("gross_cents"))
-    return keyed.groupBy("psp_ref").applyInPandasWithState(
-        _track_delivery, TOTALS_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+    changes = latest_version_changes(keyed, "psp_ref", ["loaded_us", "report_file"],
+                                     ["merchant_account", "batch_number", "gross_cents"])
+    sign, known = F.col("sign").cast("long"), F.col("row.gross_cents").isNotNull()
+    return changes.select(
+        "row.merchant_account", "row.batch_number", "row.loaded_us", sign.alias("lines"),
+        (F.col("row.gross_cents") * sign).alias("gross_cents"), F.when(known, sign).otherwise(0).alias("gross_lines"),
+        F.when(known, 0).otherwise(sign).alias("null_gross_lines"))
 
 
 def _merge_totals(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -119,7 +82,7 @@ def batch_totals_stream(stream: DataFrame, table_path: str, checkpoint: str):
         table.commit(batch_id, _merge_totals(table.read(), changes))
 
     return (delivery_changes(stream).writeStream.foreachBatch(apply)
-            .option("checkpointLocation", checkpoint).outputMode("append")
+            .option("checkpointLocation", checkpoint).outputMode("update")
             .trigger(availableNow=True).start())
 
 

@@ -19,7 +19,7 @@ from table_checks import assert_matches_sql, duck_for, tables_dir
 
 NAMES = ["settlement_stream_batch_totals", "settlement_incremental_merge",
          "settlement_late_rows_stream", "fx_latest_rate_stream", "order_intake_hourly_stream",
-         "ledger_change_stream_untagged"]
+         "ledger_change_stream_untagged", "live_batch_differences"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -27,7 +27,8 @@ def test_stream_result_matches_sql(spark, root, duck, name):
     assert_matches_sql(getattr(P, name)(spark, root), duck, getattr(P, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["settlement_stream_batch_totals", "ledger_change_stream_untagged"])
+@pytest.mark.parametrize("name", ["settlement_stream_batch_totals", "ledger_change_stream_untagged",
+                                  "live_batch_differences"])
 def test_stream_result_matches_sql_on_odd_rows(spark, name):
     path = tables_dir("sf0.001").replace("sf0.001", "odd")
     assert_matches_sql(getattr(P, name)(spark, path), duck_for(path),
