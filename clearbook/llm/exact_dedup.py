@@ -73,15 +73,20 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row left of every set of equal texts, all columns kept.
 
-    Should rows repeat an id, one row of that id is returned.
+    Every distinct text stays, also where rows repeat an id or have none: rows are
+    told apart by id and digest. Of rows equal in both, one is returned.
     """
-    found = exact_duplicates(documents).select("doc_id", "kept").checkpoint()
-    gone = found.where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    left = documents.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
-    repeated = (found.where("kept").groupBy(F.col("doc_id").alias("again")).count()
-                .where("count > 1").select("again"))
+    found = exact_duplicates(documents).select("doc_id", "digest", "kept").checkpoint()
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id"),
+                            sha256_bytes(lower_ascii(F.col("text"))).alias("digest"))
+
+    def rows_in(keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("id"), F.col("digest").alias("found"))
+        return rows.join(keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("found")), how)
+
+    gone = found.where("not kept")
+    repeated = found.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
     if repeated.isEmpty():
-        return left
-    same = F.col("doc_id").eqNullSafe(F.col("again"))
-    return left.join(repeated, same, "left_anti").unionByName(
-        left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+        return rows_in(gone, "left_anti").select("row.*")
+    return rows_in(gone.union(repeated.drop("count").withColumn("kept", F.lit(True))), "left_anti").unionByName(
+        rows_in(repeated, "left_semi").dropDuplicates(["doc_id", "digest"])).select("row.*")

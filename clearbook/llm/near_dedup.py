@@ -204,7 +204,10 @@ def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one document left of every near-duplicate group, all columns kept.
 
-    Rows without an id always stay.
+    Rows without an id always stay. Where rows repeat an id, they go only if all of
+    them are copies.
     """
-    gone = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("gone"))
-    return documents.join(gone.distinct(), F.col("doc_id") == F.col("gone"), "left_anti")
+    gone = (near_duplicates(documents).where("doc_id is not null").groupBy(F.col("doc_id").alias("id"))
+            .agg(F.max("kept").alias("kept")).where("not kept"))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id")
+    return rows.join(gone, F.col("doc_id") == F.col("id"), "left_anti").select("row.*")

@@ -38,5 +38,14 @@ def test_dropping_copies_keeps_all_columns_and_one_row(spark):
     assert sorted(map(tuple, kept.collect())) == [(2, "A", "y"), (3, None, None)]
 
 
+def test_no_distinct_text_is_lost(spark):
+    for rows in ([(None, "a"), (None, "b"), (None, "c"), (None, "C")], [(1, "x"), (1, "y")],
+                 [(1, "a"), (2, "A"), (1, "unique text")]):
+        documents = spark.createDataFrame([(*r, True, 1) for r in rows], "doc_id long, text string, gone boolean, row int")
+        kept = drop_exact_copies(documents)
+        assert kept.columns == documents.columns
+        assert sorted(r.text.lower() for r in kept.collect()) == sorted({t.lower() for _, t in rows})
+
+
 def test_empty_table(spark):
     assert drop_exact_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -73,3 +73,10 @@ def test_dropping_keeps_columns_and_handles_odd_rows(spark):
     assert kept.columns == documents.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 1, 3, 4]
     assert drop_near_copies(documents.limit(0)).count() == 0
+
+
+def test_dropping_spares_other_texts_of_a_repeated_id(spark):
+    rows = [(1, "a b c d e f", 5), (2, "a b c d e f", 5), (2, "nothing like the others at all", 5), (3, "A B c d e f", 5)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, gone int")).collect()
+    assert {r.doc_id for r in kept} == {1, 2}
+    assert "nothing like the others at all" in {r.text for r in kept}
