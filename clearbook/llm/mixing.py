@@ -6,9 +6,10 @@ gives the rest to its siblings, again by weight; only what all siblings together
 cannot supply goes back up to the siblings of their parent.
 
 Each source then delivers its part as a prefix of seeded epochs: its documents
-in a random order, all of them before any comes twice. Order values are dealt
-into bins, so the prefix is found from sums per bin, and only the documents of
-the one bin where it ends are sorted.
+in a random order of each epoch's own, all of them before any comes twice. Order
+values are dealt into bins, so the prefix is found from sums per bin, and only the
+documents of the one bin where it ends are sorted. Documents learn their source's
+plan from a small table, so their texts stay where they are.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clearbook.functions.columns import bounded_broadcast
+from clearbook.session import staged
+
 LEVELS = ("domain", "lang", "source")
 BINS = 4096
 #: Texts of so many words form a domain of their own, as long context is scarce.
@@ -72,6 +76,11 @@ def source_budgets(leaves: DataFrame, budget: Column, weights: Mapping[str, Mapp
     return parents.select(*LEVELS, "tokens", "budget")
 
 
+def epoch_order(seed: int, epoch: Column, doc_id: Column, text: Column) -> Column:
+    """Place of a document in the random order of an epoch."""
+    return F.xxhash64(F.lit(seed), epoch, doc_id, text)
+
+
 def mix_sources(documents: DataFrame, share: float = 0.5,
                 weights: Mapping[str, Mapping[str, float]] | None = None, max_epochs: int = 2,
                 seed: int = 11) -> DataFrame:
@@ -89,25 +98,25 @@ def mix_sources(documents: DataFrame, share: float = 0.5,
     rows = documents.select(
         F.struct(*columns).alias("row"), n_tokens.alias("n_tokens"),
         F.coalesce(F.col("lang"), F.lit("")).alias("lang"),
-        F.coalesce(F.col("source"), F.lit("")).alias("source"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"))
-    rows = rows.withColumn("domain", text_domain(F.col("n_tokens"))).withColumn(
-        "bin", F.shiftrightunsigned("place", 52).cast("int"))
-    sums = rows.groupBy(*LEVELS, "bin").agg(F.sum("n_tokens").alias("tokens"))
-    leaves = sums.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
+        F.coalesce(F.col("source"), F.lit("")).alias("source")).withColumn("domain", text_domain(F.col("n_tokens")))
+    leaves = staged(rows.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")), "mix-sources")
     budgets = source_budgets(leaves, F.col("all") / max_epochs * share, weights or {}, max_epochs)
     rest = F.col("budget") - F.col("full") * F.col("tokens")
-    plan = (budgets.withColumn("full", F.when(F.col("tokens") > 0, F.floor(
+    plan = staged(budgets.withColumn("full", F.when(F.col("tokens") > 0, F.floor(
         F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1).cast("int"))
         .withColumn("rest", F.when(rest > 1e-6 * F.col("tokens"), rest).otherwise(0.0))
-        .select(*LEVELS, "full", "rest"))
+        .select(*LEVELS, "full", "rest"), "mix-plan")
+    # The last epoch, of which only a part is used, has an order that no other epoch has.
+    rows = (rows.join(bounded_broadcast(plan), [*LEVELS]).drop("rest")
+            .withColumn("place", epoch_order(seed, F.col("full") + 1, F.col("row.doc_id"), F.col("row.text")))
+            .withColumn("bin", F.shiftrightunsigned("place", 52).cast("int")))
+    sums = rows.groupBy(*LEVELS, "bin").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.partitionBy(*LEVELS).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     started = sums.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
     cut = (started.join(plan, [*LEVELS]).where("start < rest")
-           .groupBy(*LEVELS, "full", "rest").agg(F.max(F.struct("bin", "start")).alias("last"))
+           .groupBy(*LEVELS, "rest").agg(F.max(F.struct("bin", "start")).alias("last"))
            .select(*LEVELS, "rest", F.col("last.bin").alias("cut"), F.col("last.start").alias("start")))
-    plan = plan.drop("rest").join(cut, [*LEVELS], "left")
-    placed = rows.join(plan, [*LEVELS])
+    placed = rows.join(bounded_broadcast(staged(cut, "mix-cuts")), [*LEVELS], "left")
     whole = F.col("full") + F.when(F.col("bin") < F.col("cut"), 1).otherwise(0)
     taken = (placed.withColumn("times", whole).where("times > 0")
              .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("times")))))

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from clearbook.llm.mixing import mix_sources, source_budgets
+from clearbook.llm.mixing import epoch_order, mix_sources, source_budgets
 
 
 def budgets(spark, leaves, budget, weights=None, epochs=1):
@@ -56,6 +56,31 @@ def test_sources_deliver_their_budget_and_no_epoch_repeats_a_document(spark, sha
             assert ids <= counts[lang, source, 1]
 
 
+@pytest.mark.parametrize("share", [0.4, 0.8])
+def test_each_source_delivers_the_prefix_of_its_last_epoch(spark, share):
+    rng = random.Random(3)
+    rows = [(i, "w " * rng.randrange(1, 9), "en", rng.choice(["a", "a", "b"])) for i in range(700)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mix = mix_sources(documents, share=share, max_epochs=2, seed=5).collect()
+    places = {(r.doc_id, e): r[f"e{e}"] % 2**64 for r in documents.select("doc_id", *[
+        epoch_order(5, F.lit(e), F.col("doc_id"), F.col("text")).alias(f"e{e}") for e in (1, 2)]).collect() for e in (1, 2)}
+    budget = budgets(spark, [("short_form", "en", s, sum(r[1].count("w") for r in rows if r[3] == s)) for s in "ab"],
+                     share * sum(r[1].count("w") for r in rows), epochs=2)
+    for source in "ab":
+        docs = [r for r in rows if r[3] == source]
+        tokens = sum(r[1].count("w") for r in docs)
+        rest = budget["short_form", "en", source]
+        expected = set()
+        for epoch in (1, 2):
+            for doc in sorted(docs, key=lambda r: places[r[0], epoch]):
+                if rest > 1e-6 * tokens:
+                    expected.add((doc[0], epoch))
+                    rest -= doc[1].count("w")
+            if epoch == 1 and rest > 0:
+                rest = budget["short_form", "en", source] - tokens
+        assert {(r.doc_id, r.epoch) for r in mix if r.source == source} == expected
+
+
 def test_empty_and_odd_tables(spark):
     schema = "doc_id long, text string, lang string, source string"
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
