@@ -17,8 +17,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearbook.functions.columns import bounded_broadcast
 from clearbook.llm.words import lower_ascii
-from clearbook.session import checkpoint_root
+from clearbook.session import checkpoint_root, staged
 
 
 def sha256_bytes(content: Column) -> Column:
@@ -76,17 +77,22 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
     Every distinct text stays, also where rows repeat an id or have none: rows are
     told apart by id and digest. Of rows equal in both, one is returned.
     """
-    found = exact_duplicates(documents).select("doc_id", "digest", "kept").checkpoint()
+    def short(digest: Column) -> Column:
+        return F.xxhash64(digest).alias("text_hash")        # tells the rows of one id apart
+
+    found = staged(exact_duplicates(documents).select("doc_id", short(F.col("digest")), "kept"), "equal-texts")
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id"),
-                            sha256_bytes(lower_ascii(F.col("text"))).alias("digest"))
+                            short(sha256_bytes(lower_ascii(F.col("text")))))
 
     def rows_in(keys: DataFrame, how: str) -> DataFrame:
-        keys = keys.select(F.col("doc_id").alias("id"), F.col("digest").alias("found"))
-        return rows.join(keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("found")), how)
+        keys = keys.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("found"))
+        return rows.join(bounded_broadcast(keys), F.col("doc_id").eqNullSafe(F.col("id"))
+                         & (F.col("text_hash") == F.col("found")), how)
 
-    gone = found.where("not kept")
-    repeated = found.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
+    gone = found.where("not kept").select("doc_id", "text_hash")
+    repeated = staged(found.where("kept").groupBy("doc_id", "text_hash").count().where("count > 1")
+                      .drop("count"), "repeated-rows")
     if repeated.isEmpty():
         return rows_in(gone, "left_anti").select("row.*")
-    return rows_in(gone.union(repeated.drop("count").withColumn("kept", F.lit(True))), "left_anti").unionByName(
-        rows_in(repeated, "left_semi").dropDuplicates(["doc_id", "digest"])).select("row.*")
+    return rows_in(gone.union(repeated), "left_anti").unionByName(
+        rows_in(repeated, "left_semi").dropDuplicates(["doc_id", "text_hash"])).select("row.*")

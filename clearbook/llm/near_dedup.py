@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearbook.functions.columns import bounded_broadcast
 from clearbook.llm.words import WordHashes, mix64, shingle_hashes
-from clearbook.session import checkpoint_root
+from clearbook.session import checkpoint_root, staged
 
 BINS, BANDS, ROWS = 256, 42, 6
 SLICE = 1_500
@@ -207,7 +208,7 @@ def drop_near_copies(documents: DataFrame) -> DataFrame:
     Rows without an id always stay. Where rows repeat an id, they go only if all of
     them are copies.
     """
-    gone = (near_duplicates(documents).where("doc_id is not null").groupBy(F.col("doc_id").alias("id"))
-            .agg(F.max("kept").alias("kept")).where("not kept"))
+    gone = staged(near_duplicates(documents).where("doc_id is not null").groupBy(F.col("doc_id").alias("id"))
+                  .agg(F.max("kept").alias("kept")).where("not kept").select("id"), "near-copies")
     rows = documents.select(F.struct("*").alias("row"), "doc_id")
-    return rows.join(gone, F.col("doc_id") == F.col("id"), "left_anti").select("row.*")
+    return rows.join(bounded_broadcast(gone), F.col("doc_id") == F.col("id"), "left_anti").select("row.*")
