@@ -7,13 +7,15 @@ trained on the labelled blocks below, keeps or drops each block.
 
 Forms and names such as "sidebar" mark furniture, but they can also wrap a whole page.
 An article or main element inside ends such a mark. On a page without one, a wrapper
-that holds most of the words outside links is no furniture.
+that holds most of the words outside links is no furniture. Inside an article, names such
+as "share" or "search" may belong to its subject; words and links decide there.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,6 +27,15 @@ SKIPPED = frozenset("head title script style noscript template svg iframe textar
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Start tags that end an open paragraph, and elements that a paragraph around them survives.
+ENDS_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset "
+                           "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
+                           "pre section table ul".split())
+CELLS = ("table", "caption", "td", "th", "button")
+#: Elements that end others of their kind, unless one of the elements named last lies between.
+ENDS_LIKE = {"li": (("li",), ("ul", "ol", "menu", *CELLS)), "tr": (("tr",), ("table",)),
+             **dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl", *CELLS))),
+             **dict.fromkeys(("td", "th"), (("td", "th"), ("table", "tr")))}
 ARTICLE = frozenset(("article", "main"))
 FURNITURE = frozenset("nav footer aside menu dialog".split())
 FURNITURE_NAME = re.compile(
@@ -34,6 +45,12 @@ FURNITURE_NAME = re.compile(
 
 #: Names that hold such a word but tell of a page's layout or an article's title.
 OTHER_NAME = re.compile(r"(?:has|is|no|with|without)[_-]|(?:entry|post|article|page|content)[_-]header", re.I)
+#: Names that may belong to an article's subject.
+SUBJECT_NAME = re.compile(r"(?:^|[\s_-])(?:banner|notices?|menu|header|share|social|related|login|search|modal)"
+                          r"(?:$|[\s_-])", re.I)
+#: A line about the rights in a page, at most so many words long.
+RIGHTS = re.compile(r"(?:©|\(c\)|\bcopyright\b)\W*(?:19|20)\d\d|\ball rights reserved\b", re.I)
+RIGHTS_WORDS = 40
 #: Share of a page's words outside links from which a wrapper is no furniture.
 WHOLE_PAGE = 0.8
 
@@ -61,6 +78,11 @@ LABELLED_BLOCKS = (
     (4, 1.0, 3, 1.0, 5, 1.0, 0, 0), (5, 0.8, 40, 0.0, 3, 1.0, 0, 0),
     (6, 0.0, 3, 1.0, 2, 1.0, 0, 0), (3, 0.0, 4, 1.0, 5, 0.5, 0, 0),
     (20, 0.9, 30, 0.0, 20, 0.9, 0, 0), (9, 0.7, 12, 0.9, 40, 0.0, 0, 0),
+    (1, 0.0, 0, 0.0, 60, 0.0, 0, 1), (4, 0.0, 0, 0.0, 12, 0.0, 0, 1), (2, 0.0, 2, 1.0, 9, 0.0, 0, 1),
+    (2, 0.0, 40, 0.0, 3, 0.0, 0, 1), (3, 0.0, 2, 0.0, 4, 0.0, 0, 1), (2, 0.0, 3, 0.0, 30, 0.0, 0, 1),
+    (1, 0.0, 1, 0.0, 0, 0.0, 0, 1), (5, 0.0, 4, 0.0, 0, 0.0, 0, 1), (3, 0.0, 2, 0.0, 3, 1.0, 0, 1),
+    (2, 1.0, 30, 0.0, 2, 1.0, 0, 0), (1, 1.0, 0, 0.0, 1, 1.0, 0, 0), (1, 0.0, 50, 0.0, 2, 1.0, 0, 0),
+    (2, 0.0, 1, 1.0, 1, 1.0, 0, 0), (3, 1.0, 2, 1.0, 70, 0.0, 0, 0), (1, 1.0, 60, 0.0, 0, 0.0, 0, 0),
 )
 
 
@@ -70,6 +92,8 @@ class BlockParser(HTMLParser):
     def __init__(self, html: str, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []     # tag, skipped, place
+        self.at: dict[str, list[int]] = defaultdict(list)   # where in ``open`` each tag stands
+        self.open_blocks: list[int] = []                # where in ``open`` block elements stand
         self.wrappers = wrappers                        # numbers of start tags that mark nothing
         self.tags = self.plain_words = 0
         self.marked: list[tuple[int, int, int]] = []    # depth, number and words before, while open
@@ -88,6 +112,28 @@ class BlockParser(HTMLParser):
             _, number, before = self.marked.pop()
             self.held[number] = self.plain_words - before
 
+    def _last(self, tags: Iterable[str]) -> int:
+        return max((self.at[tag][-1] for tag in tags if self.at[tag]), default=-1)
+
+    def _end_elements(self, depth: int) -> None:
+        """Ends the open elements from ``depth`` on."""
+        while len(self.open) > depth:
+            tag = self.open.pop()[0]
+            self.at[tag].pop()
+            self.links -= tag == "a"
+            if tag not in INLINE:
+                self.open_blocks.pop()
+        self._end_marks(depth)
+
+    def _end_unclosed(self, tag: str) -> None:
+        """Ends the elements whose end tag may be left out before ``tag``."""
+        ended, bounds = ENDS_LIKE.get(tag, ((), ()))
+        if tag in ENDS_PARAGRAPH:
+            ended, bounds = ("p",), CELLS
+        at = self._last(ended)
+        if at > self._last(bounds):
+            self._end_elements(at)
+
     def _inside(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, 0)
 
@@ -95,8 +141,10 @@ class BlockParser(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             words = len(text.split())
-            self.blocks.append((text, words, min(1.0, self.link_words / words),
-                                max(-1, self._inside()[1])))
+            place = max(-1, self._inside()[1])
+            if place == 0 and words <= RIGHTS_WORDS and RIGHTS.search(text):
+                place = -1
+            self.blocks.append((text, words, min(1.0, self.link_words / words), place))
         self.parts, self.link_words = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -104,15 +152,18 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag not in INLINE:
             self._end_block()
+            self._end_unclosed(tag)
         if tag in VOID:
             return
         skipped, place = self._inside()
         names = dict(attrs)
         named = f"{names.get('class') or ''} {names.get('id') or ''} {names.get('role') or ''}"
-        by_name = tag not in ("html", "body") and any(
-            FURNITURE_NAME.search(name) and not OTHER_NAME.match(name) for name in named.split())
+        marks = [] if tag in ("html", "body") else [
+            name for name in named.split() if FURNITURE_NAME.search(name) and not OTHER_NAME.match(name)]
+        in_article = place >= 0 and self._last(ARTICLE) >= 0
+        by_name = any(not (in_article and SUBJECT_NAME.search(name)) for name in marks)
         self.tags += 1
-        if tag in FURNITURE or tag == "header" and place != 1:
+        if tag in FURNITURE or tag == "header" and not in_article:
             place = -2                                  # no article inside ends this mark
         elif tag in ARTICLE:
             if place == 0 or place == -1 and not by_name:
@@ -120,20 +171,20 @@ class BlockParser(HTMLParser):
         elif (tag == "form" or by_name) and self.tags not in self.wrappers:
             self.marked.append((len(self.open), self.tags, self.plain_words))
             place = min(place, -1)
+        elif marks and in_article:
+            place = 0                                   # words and links decide
         self.links += tag == "a"
+        self.at[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.open_blocks.append(len(self.open))
         self.open.append((tag, skipped or tag in SKIPPED or "hidden" in names, place))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self._end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.links -= sum(t == "a" for t, _, _ in self.open[at:])
-                del self.open[at:]
-                self._end_marks(at)
-                break
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                break                                   # a stray end tag closes no block
+        at = self._last((tag,))
+        if at >= 0 and (tag not in INLINE or not self.open_blocks or at > self.open_blocks[-1]):
+            self._end_elements(at)                      # a stray inline end tag closes no block
 
     def handle_data(self, data):
         if not self._inside()[0]:
@@ -191,7 +242,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` is the article without page furniture, empty where there is none
     (NULL and empty pages too). Broken and cut-off markup is read as far as it
-    goes. Repeated rows and NULL ids are returned as they are.
+    goes. Repeated rows and NULL ids are returned as they are; other columns are ignored.
     """
     table = np.array(LABELLED_BLOCKS, float)
     tree = grow_tree(table[:, :-1], table[:, -1])
