@@ -2,17 +2,19 @@
 
 Regular expressions propose spans. Validators then confirm them: octet ranges
 for IP addresses, digit counts for phone numbers, the Luhn sum for cards and
-the mod-97 remainder for bank accounts (IBAN). Words near a span raise its
-score. Everything is built from Spark SQL functions.
+the mod-97 remainder for bank accounts (IBAN). Words on either side of a span
+raise or lower its score. Everything is built from Spark SQL functions.
 
 Positions are code points. A text is split at a kind's matches; the lengths of
-the pieces and of the matches give every start. The patterns use possessive
+the pieces and of the matches give every start. The matches are summed up in
+runs, so that no long array is copied for each of them. The patterns use possessive
 repeats, and begin only where a run of their characters begins or the match
 before ended, so a search takes time in proportion to the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +39,8 @@ class Kind:
     """One kind of personal data.
 
     ``needs`` is a string without which no match exists. ``score`` is the
-    confidence in a validated span, ``context`` the words that raise it.
+    confidence in a validated span, ``context`` the words that raise it, ``other``
+    those that lower it, since they announce a number of another sort.
     """
 
     name: str
@@ -45,6 +48,7 @@ class Kind:
     score: float
     context: str
     needs: str | None = None
+    other: str | None = None
 
 
 #: The kinds in the order that breaks ties between spans of equal start.
@@ -52,13 +56,14 @@ KINDS = (
     Kind("email", rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          0.9, "mail|contact|write", "@"),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-         0.6, r"\bip\b|address|server|host", "."),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, "card|credit|visa|master|payment"),
+         0.6, r"\bip\b|address|server|host", ".", r"version|release|section|chapter"),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", 0.7, "card|credit|visa|master|payment",
+         other=r"order|invoice|isbn|parcel|serial|\bid\b"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|call|tel|mobile|fax", "+"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])",
          0.8, "iban|account|bank|konto|cuenta|compte"),
 )
-CONTEXT_BONUS = 0.1
+CONTEXT_WEIGHT = 0.1
 CONTEXT_CHARS = 40
 
 
@@ -99,34 +104,66 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chars(matches: Column) -> Column:
+    """Code points of the matches and of the text before each."""
+    return F.aggregate(matches, F.lit(0), lambda n, m: n + m["skip"] + F.char_length(m["span"]))
+
+
+def _placed(matches: Column, begin: Column) -> Column:
+    """The matches with their starts; the text before the first begins at ``begin``."""
+    first = F.struct(begin.alias("end"), F.array().cast(
+        "array<struct<start:int,span:string,before:string,after:string>>").alias("found"))
+    return F.aggregate(matches, first, lambda state, m: F.struct(
+        (state["end"] + m["skip"] + F.char_length(m["span"])).alias("end"),
+        F.concat(state["found"], F.array(F.struct(
+            (state["end"] + m["skip"]).alias("start"), m["span"].alias("span"),
+            m["before"].alias("before"), m["after"].alias("after")))).alias("found")))["found"]
+
+
 def _positions(text: Column, kind: Kind) -> Column:
-    """All matches of ``kind`` in order, each with its start and the text before it."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    gaps = F.split(text, kind.pattern, -1)
-    first = F.struct(F.lit(0).alias("end"),
-                     F.array().cast("array<struct<start:int,span:string,before:string>>")
-                     .alias("found"))
-    walked = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), matches.alias("span")), first,
-        lambda state, x: F.struct(
-            (state["end"] + F.char_length(x["gap"])
-             + F.coalesce(F.char_length(x["span"]), F.lit(0))).alias("end"),
-            F.when(x["span"].isNull(), state["found"]).otherwise(F.concat(
-                state["found"], F.array(F.struct(
-                    (state["end"] + F.char_length(x["gap"])).alias("start"),
-                    x["span"].alias("span"),
-                    F.right(x["gap"], F.lit(CONTEXT_CHARS)).alias("before"))))).alias("found")))
-    return walked["found"]
+    """All matches of ``kind`` in order, each with its start and the text on both sides."""
+    def zipped(gaps: Column) -> Column:
+        spans = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+        rows = F.arrays_zip(spans.alias("span"), gaps.alias("gap"),
+                            F.slice(gaps, F.lit(2), F.size(gaps)).alias("next"))
+        return F.transform(F.filter(rows, lambda r: r["span"].isNotNull()), lambda r: F.struct(
+            r["span"].alias("span"), F.char_length(r["gap"]).alias("skip"),
+            F.right(r["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(r["next"], F.lit(CONTEXT_CHARS)).alias("after")))
+
+    def in_runs(matches: Column) -> Column:
+        """Cuts n matches into about sqrt(n) runs of as many."""
+        length = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(matches))).cast("int"))
+        return _bound(length, lambda n: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(matches)), n),
+            lambda i: F.slice(matches, i, n)))
+
+    def begins(runs: Column) -> Column:
+        return F.aggregate(runs, F.array(F.lit(0)), lambda ends, run: F.concat(
+            ends, F.array(F.element_at(ends, -1) + _chars(run))))
+
+    return _bound(_bound(_bound(F.split(text, kind.pattern, -1), zipped), in_runs), lambda runs: _bound(
+        begins(runs), lambda begin: F.flatten(F.transform(runs, lambda run, i: _placed(run, begin[i])))))
 
 
 def _spans(text: Column, kind: Kind, order: int) -> Column:
     """Validated spans of one kind as an array of structs."""
     valid = F.filter(_positions(text, kind), lambda m: _valid(kind.name, m["span"]))
-    near = rf"(?i)(?:{kind.context})"
+
+    def near(m: Column, words: str | None) -> Column:
+        if words is None:
+            return F.lit(0)
+        return (m["before"].rlike(f"(?i)(?:{words})") | m["after"].rlike(f"(?i)(?:{words})")).cast("int")
+
     return F.transform(valid, lambda m: F.struct(
         m["start"].alias("start"), F.lit(order).alias("kind_order"), F.lit(kind.name).alias("kind"),
         (m["start"] + F.char_length(m["span"])).alias("end"), m["span"].alias("span"),
-        (F.lit(kind.score) + F.when(m["before"].rlike(near), CONTEXT_BONUS).otherwise(0.0))
+        F.round(F.lit(kind.score) + CONTEXT_WEIGHT * (near(m, kind.context) - near(m, kind.other)), 2)
         .alias("score")))
 
 
@@ -150,7 +187,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in the ``documents`` table: counts per kind and all spans."""
+    """Personal data in the ``documents`` table: counts per kind, all spans and their scores."""
     found = personal_data(spark.read.parquet(f"{root}/documents.parquet"))
     base = F.filter("found", lambda s: s["kind"] != "iban")
 
@@ -164,4 +201,5 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
-        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        F.transform("found", lambda s: s["score"]).alias("scores"))

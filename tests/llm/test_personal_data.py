@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from clearbook.llm.pii import personal_data
 
@@ -61,6 +62,22 @@ def test_bank_accounts_need_the_right_remainder_and_context_raises_scores(spark)
     assert found[3][-1].score > found[1][-1].score
 
 
+def test_words_on_either_side_raise_or_lower_scores(spark):
+    # Numbers are made up for the test.
+    found = search(spark, ["see 10.1.2.3 now", "see 10.1.2.3, our server", "server 10.1.2.3", "version 10.1.2.3",
+                           "378282246310005 is my card", "378282246310005 is the order"])
+    assert [found[i][0].score for i in range(6)] == [0.6, 0.7, 0.7, 0.5, 0.8, 0.6]
+
+
+def test_many_numbers_in_one_text_take_little_time(spark):
+    text = "77," * 40_000 + "10.0.0.1 " * 20_000 + "378282246310005, " * 5_000      # made up for the test
+    search(spark, ["10.0.0.1"])
+    started = time.monotonic()
+    found = search(spark, [text])[0]
+    assert time.monotonic() - started < 20
+    assert [(s.start, s.kind_order, s.kind, s.end) for s in found] == expected(text)
+
+
 def test_bank_accounts_end_before_the_words_after_them(spark):
     # Published example account numbers.
     account = "DE89370400440532013000"
