@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clearbook.operators.ledger import (CLEARING_ACCOUNTS, HOLDING_ACCOUNTS, USD_MERCHANT,
                                         measure_for_line, untagged)
-from clearbook.operators.settlement import latest_delivery, order_ref_for
+from clearbook.operators.settlement import latest_delivery, latest_fees, order_ref_for
 
 #: Ledger account on which processor fees belong.
 FEE_ACCOUNT = 640100
@@ -89,11 +89,9 @@ def reconcile_fees(fees: DataFrame, postings: DataFrame, accounts: DataFrame) ->
     A fee delivered again counts once, as last delivered. Postings count on the
     fee account only, and only with a merchant account and a batch.
     """
-    last = Window.partitionBy("fee_id").orderBy(F.col("loaded_at").desc_nulls_last(),
-                                                F.col("report_file").desc_nulls_last())
     batch = ["merchant_account", "batch_number"]
     none = F.lit(None).cast("decimal(18,2)")
-    charged = (fees.withColumn("pick", F.row_number().over(last)).where("pick = 1")
+    charged = (latest_fees(fees)
                .select(*batch, F.lit(True).alias("fee"), F.col("fee_amount").alias("charged"),
                        none.alias("posted")))
     posted = (postings.where(F.col("merchant_account").isNotNull()

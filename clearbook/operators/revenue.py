@@ -273,6 +273,31 @@ def revenue_by_family(paid: DataFrame, products: DataFrame, clean: DataFrame) ->
         _unconverted().alias("unconverted_lines"))
 
 
+def revenue_subtotals(paid: DataFrame, buyers: DataFrame, countries: DataFrame, products: DataFrame,
+                      clean: DataFrame) -> DataFrame:
+    """Yearly lines, units and USD revenue by region, country and product family, with subtotals.
+
+    ``all_regions``, ``all_countries`` and ``all_families`` mark the rows that add up
+    over that column, since a region can itself be NULL. Lines are reduced to one row
+    per year, country and family first; only those rows are repeated per subtotal.
+    """
+    place = buyers.select("buyer_id", "country_id").join(
+        countries.select("country_id", "region", F.col("country_name").alias("country")), "country_id")
+    lines = paid.join(place, "buyer_id").join(products.select("product_id", "product_family"), "product_id")
+    names = ["year", "region", "country", "product_family"]
+    finest = with_clean_rate(lines, clean, F.col("clean_currency")).groupBy(
+        F.year("exec_date").alias("year"), *names[1:]).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
+        _usd_sum().alias("usd_amount"), _unconverted().alias("unconverted_lines"))
+    year, region, country, family = (F.col(name) for name in names)
+    sets = [[year, region, country, family], [year, region, country], [year, region, family],
+            [year, region], [year, family], [year]]
+    return finest.groupingSets(sets, year, region, country, family).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in
+          (("region", "all_regions"), ("country", "all_countries"), ("product_family", "all_families"))],
+        *[F.sum(total).alias(total) for total in ("lines", "units", "usd_amount", "unconverted_lines")])
+
+
 def top_buyers(paid: DataFrame, buyers: DataFrame, clean: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` buyers with the most USD revenue per year.
 

@@ -123,6 +123,38 @@ def approx_order_value_quantiles(orders: DataFrame, lines: DataFrame,
                     F.col("_q")[2].cast("decimal(28,2)").alias("p99")))
 
 
+def order_value_sketches(orders: DataFrame, lines: DataFrame, size: int = 400) -> DataFrame:
+    """A mergeable sketch of order values per currency and month, with the number of orders.
+
+    A sketch holds a few thousand bytes, however many orders it sums up; with a
+    ``size`` of 400 its quantiles are off by about half a percent of the ranks. Orders
+    without a date have a NULL month; orders without a value are left out.
+    """
+    values = (lines.groupBy("order_id").agg(F.sum("amount_total").cast("double").alias("value"))
+              .where(F.col("value").isNotNull()))
+    dated = orders.select("order_id", clean_currency(F.col("currency")).alias("currency"),
+                          F.trunc("exec_date", "month").alias("month_start"))
+    return values.join(dated, "order_id").groupBy("currency", "month_start").agg(
+        F.count(F.lit(1)).alias("orders"), F.kll_sketch_agg_double("value", size).alias("sketch"))
+
+
+def rolling_quantiles(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Median and upper percentiles of the ``months`` months up to each month with orders.
+
+    Reads the sketches only: each counts in the months that follow it.
+    """
+    present = sketches.where("month_start IS NOT NULL").select("currency", "month_start")
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    spread = (sketches.where("month_start IS NOT NULL").select("*", ahead.alias("later"))
+              .withColumn("month_start", F.add_months("month_start", F.col("later"))))
+    merged = (spread.join(present, ["currency", "month_start"], "left_semi")
+              .groupBy("currency", "month_start")
+              .agg(F.sum("orders").alias("orders"), F.kll_merge_agg_double("sketch").alias("sketch")))
+    return merged.select("currency", "month_start", "orders", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))])
+
+
 def frequent_products(lines: DataFrame, products: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products on at least ``min_share`` of all order lines, in one scan.
 

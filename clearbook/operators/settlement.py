@@ -48,6 +48,13 @@ def latest_delivery(settlements: DataFrame) -> DataFrame:
             .select(*SETTLEMENT_COLUMNS))
 
 
+def latest_fees(fees: DataFrame) -> DataFrame:
+    """One row per ``fee_id``: its latest delivery (loaded_at, then report_file)."""
+    last = Window.partitionBy("fee_id").orderBy(F.col("loaded_at").desc_nulls_last(),
+                                                F.col("report_file").desc_nulls_last())
+    return fees.withColumn("_pick", F.row_number().over(last)).where("_pick = 1").drop("_pick")
+
+
 def with_validation(deliveries: DataFrame) -> DataFrame:
     """Add ``reason``: the first rule the row breaks, NULL for a valid row."""
     reason = None

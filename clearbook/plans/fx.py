@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clearbook.operators import fx as X
+from clearbook.operators.regimes import rate_regimes
 from clearbook.sources.tables import read_table
 
 
@@ -57,6 +58,11 @@ def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     return X.rate_gaps(fx_rates_clean(spark, root))
 
 
+def rate_regime_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady trend and volatility of every currency, and the days between them."""
+    return rate_regimes(X.clean_rates(_rates(spark, root)))
+
+
 def fx_cross_rates(spark: SparkSession, root: str) -> DataFrame:
     """Daily cross rates between every ordered pair of currencies."""
     return X.cross_rates(fx_rates_clean(spark, root))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearbook.functions.columns import bounded_broadcast
+from clearbook.operators import card_revenue
 from clearbook.operators import fx as X
 from clearbook.operators import revenue as V
 from clearbook.operators import revenue_history as H
@@ -127,6 +128,19 @@ def revenue_by_product_family(spark: SparkSession, root: str) -> DataFrame:
     return V.revenue_by_family(_paid(t), t.products, X.clean_rates(t.fx_rates))
 
 
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly revenue by region, country and product family with all subtotals."""
+    t = Tables(spark, root)
+    return V.revenue_subtotals(_paid(t), t.buyers, t.countries, t.products, X.clean_rates(t.fx_rates))
+
+
+def net_card_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """What card sales bring in per country and month after refunds, chargebacks and fees."""
+    t = Tables(spark, root)
+    return card_revenue.net_card_revenue(t.settlement_lines, t.settlement_fees, t.sales_orders, t.buyers,
+                                         t.countries, X.clean_rates(t.fx_rates))
+
+
 def top_buyers_by_revenue(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The top ``k`` buyers by paid USD revenue in each year."""
     t = Tables(spark, root)
@@ -278,6 +292,42 @@ FROM ({_PAID_SAME_DAY}) x JOIN products pr ON pr.product_id = x.product_id
 GROUP BY 1, 2
 """
 
+REVENUE_SUBTOTALS_SQL = f"""
+SELECT CAST(year(exec_date) AS INTEGER) AS year, c.region, c.country_name AS country, pr.product_family,
+       grouping(c.region) = 1 AS all_regions, grouping(c.country_name) = 1 AS all_countries,
+       grouping(pr.product_family) = 1 AS all_families, count(*) AS lines,
+       CAST(SUM(quantity) AS BIGINT) AS units,
+       COALESCE(SUM(CAST(amount AS DOUBLE) / CAST(rate AS DOUBLE)), 0) AS usd_amount,
+       count(*) FILTER (WHERE rate IS NULL) AS unconverted_lines
+FROM ({_PAID_SAME_DAY}) x JOIN products pr ON pr.product_id = x.product_id
+JOIN buyers b ON b.buyer_id = x.buyer_id JOIN countries c ON c.country_id = b.country_id
+GROUP BY GROUPING SETS ((year(exec_date), c.region, c.country_name, pr.product_family),
+  (year(exec_date), c.region, c.country_name), (year(exec_date), c.region, pr.product_family),
+  (year(exec_date), c.region), (year(exec_date), pr.product_family), (year(exec_date)))
+"""
+
+NET_CARD_REVENUE_SQL = f"""
+WITH r AS ({_CLEAN}),
+s AS (SELECT *, TRY_CAST(regexp_extract(upper(trim(order_ref)), '^OR([0-9]+)$', 1) AS BIGINT) AS order_id
+      FROM settlement_lines
+      QUALIFY row_number() OVER (PARTITION BY psp_ref ORDER BY loaded_at DESC, report_file DESC) = 1),
+f AS (SELECT * FROM settlement_fees
+      QUALIFY row_number() OVER (PARTITION BY fee_id ORDER BY loaded_at DESC, report_file DESC) = 1),
+a AS (SELECT order_id, txn_date, currency, record_type AS kind, gross AS amount FROM s
+      UNION ALL SELECT s.order_id, s.txn_date, f.currency, 'fee', f.fee_amount FROM f JOIN s USING (psp_ref)),
+u AS (SELECT a.order_id, txn_date, kind, CAST(amount AS DOUBLE) / CAST(r.rate AS DOUBLE) AS usd
+      FROM a ASOF LEFT JOIN r ON r.currency = a.currency AND a.txn_date >= r.rate_date),
+t AS (SELECT c.country_name AS country, CAST(date_trunc('month', txn_date) AS DATE) AS month_start,
+             COALESCE(SUM(usd) FILTER (WHERE kind = 'Settled'), 0) AS paid,
+             COALESCE(SUM(usd) FILTER (WHERE kind = 'Refunded'), 0) AS refunded,
+             COALESCE(SUM(usd) FILTER (WHERE kind LIKE 'Chargeback%'), 0) AS charged_back,
+             COALESCE(SUM(usd) FILTER (WHERE kind = 'fee'), 0) AS fees
+      FROM u LEFT JOIN sales_orders o ON o.order_id = u.order_id
+      LEFT JOIN buyers b ON b.buyer_id = o.buyer_id LEFT JOIN countries c ON c.country_id = b.country_id
+      GROUP BY 1, 2)
+SELECT *, paid + refunded + charged_back - fees AS net FROM t
+"""
+
 REVENUE_ASOF_RATES_SQL = f"""
 WITH p AS (SELECT x.*, c.country_name AS country FROM ({_PAID}) x
            JOIN buyers b ON b.buyer_id = x.buyer_id

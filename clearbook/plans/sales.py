@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clearbook.operators import sales as S
+from clearbook.session import staged
 from clearbook.sources.tables import Tables
 
 
@@ -35,6 +36,16 @@ def approx_order_value_quantiles(spark: SparkSession, root: str,
     return S.approx_order_value_quantiles(t.sales_orders, t.order_lines, accuracy)
 
 
+def order_value_sketches(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Order value percentiles of the last ``months`` months, at every month and per currency.
+
+    The monthly sketches are written once; any range of months can be read from them.
+    """
+    t = Tables(spark, root)
+    return S.rolling_quantiles(staged(S.order_value_sketches(t.sales_orders, t.order_lines),
+                                      "order-value-sketches"), months)
+
+
 def approx_frequent_products(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Products on at least one percent of all order lines."""
     t = Tables(spark, root)

@@ -14,7 +14,7 @@ from table_checks import assert_matches_sql, duck_for, tables_dir
 
 NAMES = ["paid_sales", "paid_sales_in_usd", "revenue_period_totals", "yoy_revenue_h1",
          "yoy_revenue_all_regions", "constant_currency_growth", "monthly_revenue_usd",
-         "revenue_by_product_family",
+         "revenue_by_product_family", "revenue_subtotals", "net_card_revenue",
          "revenue_as_known_on", "revenue_asof_rates", "top_buyers_by_revenue", "sales_without_rate"]
 
 PCT_TOL = 1e-9
@@ -27,7 +27,7 @@ def test_revenue_matches_sql(spark, root, duck, name):
                        rel=1e-9, abs_tol=tol)
 
 
-@pytest.mark.parametrize("name", ["yoy_revenue_h1", "monthly_revenue_usd", "revenue_asof_rates",
+@pytest.mark.parametrize("name", ["revenue_subtotals", "net_card_revenue", "yoy_revenue_h1", "monthly_revenue_usd", "revenue_asof_rates",
                                   "revenue_as_known_on", "sales_without_rate"])
 def test_revenue_matches_sql_on_odd_rows(spark, name):
     path = tables_dir("sf0.001").replace("sf0.001", "odd")
