@@ -1,9 +1,15 @@
 """License notices in documents: short notices, file headers and full texts.
 
-Every known text is a set of word runs. The runs of a document meet them in a
-join, so the share of a text that a stretch of the document holds is counted
-exactly, for one sentence as for thousands of words. The stretches overlap and follow the
-length of the known text, which lies whole in one of them.
+A document's word runs are hashed, and overlapping windows of them are sketched by
+MinHash. Documents in which a window of about a known text's length shares a value with that
+text's sketch are candidates. One common value is enough (bands of one row). Where 80 % of a
+text is there, it shares at least 35 % of the runs of such a window, and all ``HASHES`` values
+differ in one of 30,000 cases only. Texts of less than two blocks of runs have windows of
+one run and can't be missed.
+
+The runs of a candidate then meet those of the retrieved texts in a join, so the share of a
+text that a stretch of the document holds is counted exactly. The stretches overlap and
+follow the length of the known text, which lies whole in one of them.
 
 Related licenses share most of their words. A text that would also be found in the text
 of another license needs half of the runs that this rival lacks, such as those with
@@ -12,13 +18,19 @@ its version number.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from clearbook.llm.words import lower_ascii
+from clearbook.functions.columns import bounded_broadcast
+from clearbook.llm.words import WordHashes, folded_bytes, lower_ascii, mix64
 
 #: Short notices by license identifier.
 NOTICES = {
@@ -28,6 +40,13 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 SHINGLE = 5
+#: MinHash functions, runs in a block, and longest to shortest text that share a window length.
+HASHES = 24
+BLOCK = 16
+SPREAD = 1.5
+
+_WORD = re.compile(r"[^\W_]+")
+_FUNCTIONS = mix64(np.arange(1, HASHES + 1, dtype=np.uint64))
 
 
 def _shingles(text: Column) -> Column:
@@ -44,6 +63,77 @@ def _shingles(text: Column) -> Column:
     return F.transform(F.array(tokens), runs)[0]
 
 
+def run_hashes(text: str | None, hashes: WordHashes) -> np.ndarray:
+    """Hashes of the runs of ``SHINGLE`` words in order."""
+    words = " ".join(_WORD.findall(folded_bytes(text).decode("utf-8", "replace"))).encode().split(b" ")
+    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    out = np.zeros(max(0, len(h) - SHINGLE + 1), np.uint64)
+    for i in range(SHINGLE if len(out) else 0):
+        out = mix64(out * np.uint64(0x9E3779B97F4A7C15) + h[i:i + len(out)])
+    return out
+
+
+def block_minima(runs: np.ndarray) -> np.ndarray:
+    """A row per MinHash function with its smallest value in each block of runs.
+
+    Hashes are spread evenly, so any of them is as likely as the others to be the smallest
+    after an exclusive or with a function's number.
+    """
+    starts = np.arange(0, len(runs), BLOCK)
+    return np.stack([np.minimum.reduceat(runs ^ number, starts) for number in _FUNCTIONS])
+
+
+def window_minima(minima: np.ndarray, length: int, step: int) -> np.ndarray:
+    """The sketches of windows of ``length`` blocks, a new one every ``step`` blocks."""
+    blocks = minima.shape[1]
+    starts = np.arange(0, blocks, step)
+    ends = np.minimum(starts + length, blocks)
+    closed = np.hstack([minima, minima[:, -1:]])                    # an end may lie behind the last block
+    return np.minimum.reduceat(closed, np.stack([starts, ends], 1).ravel(), axis=1)[:, ::2]
+
+
+def window_lengths(lengths: Iterable[int]) -> list[tuple[int, int]]:
+    """Length and step in blocks of the windows that hold texts of these numbers of runs."""
+    windows, covered = [], float("inf")
+    for length in sorted(lengths, reverse=True):
+        if length * SPREAD < covered:
+            blocks = -(-length * 11 // (10 * BLOCK))                # room for inserted words
+            step = max(1, blocks // 4)
+            windows.append((blocks + step, step))
+            covered = length
+    return windows
+
+
+def text_finder(known: Iterable[str]) -> Callable[[str | None], list[int]]:
+    """A function from a document's text to the numbers of the known texts that it may hold."""
+    hashes = WordHashes()
+    runs = [run_hashes(text, hashes) for text in known]
+    windows = window_lengths(len(r) for r in runs if len(r) >= 2 * BLOCK)
+    sketches = [r if len(r) < 2 * BLOCK else block_minima(r).min(1) for r in runs]
+    every = np.unique(np.concatenate([np.empty(0, np.uint64), *sketches]))
+
+    def find(text: str | None) -> list[int]:
+        document = run_hashes(text, hashes)
+        if not len(document) or not len(every):
+            return []
+        minima = block_minima(document)
+        values = np.concatenate([document, *[window_minima(minima, *w).ravel() for w in windows]])
+        shared = values[every[np.minimum(np.searchsorted(every, values), len(every) - 1)] == values]
+        return [i for i, sketch in enumerate(sketches) if np.isin(sketch, shared).any()] if len(shared) else []
+    return find
+
+
+def candidates(documents: DataFrame, known: list[str]) -> DataFrame:
+    """``doc_id, text, found`` of the documents that may hold a known text, with those texts' numbers."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = text_finder(known)
+        for batch in batches:
+            found = pa.array([find(text.as_py()) for text in batch.column("text")], pa.list_(pa.int32()))
+            yield batch.append_column("found", found).filter(pa.compute.greater(pa.compute.list_value_length(found), 0))
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(search, StructType([*texts.schema]).add("found", ArrayType(IntegerType())))
+
+
 def known_texts() -> list[tuple[str, str]]:
     """License identifier and text of all short notices, file headers and full texts."""
     texts = [(f.name.removesuffix(".txt").removesuffix(".header"), f.read_text("utf-8"))
@@ -77,14 +167,17 @@ def scan_licenses(documents: DataFrame, known: Iterable[tuple[str, str]] | None
     row per document and license with the best share found of one of its texts and
     the earliest position (in words, from 0) of a run of such a text. Documents
     without a notice, NULL and empty texts give no row. Rows that repeat a
-    ``doc_id`` count as one document. A known text needs at least five words.
+    ``doc_id`` count as one document. Other columns of ``documents`` are ignored. A known
+    text needs at least five words.
     """
-    runs = _known_runs(documents.sparkSession, known_texts() if known is None else known, containment)
+    known = known_texts() if known is None else list(known)
+    runs = _known_runs(documents.sparkSession, known, containment)
     part = F.floor(F.col("at") / F.col("stretch"))
     text = ["doc_id", "known", "license", "n_runs", "n_rivals", "part"]
     share = F.col("found") / F.col("n_runs")
-    return (documents.select("doc_id", F.posexplode(_shingles(F.col("text"))).alias("at", "run"))
-            .join(F.broadcast(runs), "run")
+    return (candidates(documents, [text for _, text in known])
+            .select("doc_id", "found", F.posexplode(_shingles(F.col("text"))).alias("at", "run"))
+            .join(bounded_broadcast(runs), "run").where(F.array_contains("found", F.col("known")))
             .withColumn("part", F.explode(F.array(part, part - 1)))
             .groupBy(*text, "rival", "n_own", "run", "own").agg(F.min("at").alias("at"))
             .groupBy(*text, "rival", "n_own").agg(F.count("*").alias("found"), F.min("at").alias("at"),

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from clearbook.llm.license_scan import NOTICES, known_texts, scan_licenses
+import random
+
+import numpy as np
+
+from clearbook.llm.license_scan import (BLOCK, NOTICES, block_minima, known_texts, scan_licenses, text_finder,
+                                        window_minima)
 
 
 def test_planted_notices_are_found_at_their_place(spark):
@@ -29,3 +34,25 @@ def test_headers_and_full_texts_are_told_apart(spark):
         got.setdefault(r.doc_id, set()).add(r.license)
     assert got == {i: {name} for i, (name, _) in enumerate(known)} | {100: {"BSD-3-Clause"}}
     assert {"MIT", "BSD-2-Clause", "MPL-2.0", "LGPL-2.1", "GPL-2.0", "Apache-2.0"} <= {k for k, _ in known}
+
+
+def test_window_sketches_are_minima_over_their_blocks():
+    runs = np.random.default_rng(3).integers(0, 2**63, 333).astype(np.uint64)
+    minima = block_minima(runs)
+    for length, step in ((1, 1), (4, 1), (7, 3), (50, 9)):
+        got = window_minima(minima, length, step)
+        expected = [minima[:, start:start + length].min(1) for start in range(0, -(-333 // BLOCK), step)]
+        assert (got == np.stack(expected, 1)).all()
+
+
+def test_partial_texts_are_retrieved_anywhere_in_a_document():
+    rng, known = random.Random(5), known_texts()
+    find = text_finder([text for _, text in known])
+    for number, (_, text) in enumerate(known):
+        words = text.split()
+        kept = words if len(words) < 40 else words[:len(words) * 17 // 20]      # the end is missing
+        for _ in range(10):
+            before, after = ([f"w{rng.random()}" for _ in range(rng.randrange(3_000))] for _ in range(2))
+            assert number in find(" ".join(before + kept + after))
+    assert find(None) == find("") == find("four words only here") == find("w " * 5_000) == []
+    assert text_finder([])("any text of five words") == []
