@@ -2,25 +2,29 @@
 
 A document wins over another with a probability that grows with the difference
 of their scores, and a score is a weighted sum of text features. The weights
-come from pairs of one good and one bad labelled document, by logistic loss on
+come from all pairs of one good and one bad labelled document, by logistic loss on
 the feature differences. The cut between keeping and rejecting is a quantile of
 the scores: the share of bad documents among the labelled ones.
 
 Features are shares and averages, so they mean the same in texts of every
 length and language. Spark computes them for all documents with built-in
-functions; only the features of a bounded sample of labelled documents reach the
-driver, where the small model is fitted.
+functions. The pairs are never formed: documents of nearly the same score lose
+against another with the same chance, so each step of the fit needs only sums over
+the documents in each narrow range of scores, and these reach the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearbook.llm.words import WHITE_SPACE
+from clearbook.session import staged
 
 #: Documents that score less are rejected.
 KEEP_SCORE = 0.3
@@ -32,6 +36,8 @@ SHARES = {
 }
 #: The shares and the share of repeated words, each plain and as a root, and two lengths.
 N_FEATURES = 2 * (len(SHARES) + 1) + 2
+#: Ranges of scores per unit of score while the weights are fitted.
+RANGES = 16
 
 
 def text_features(text: Column) -> Column:
@@ -54,43 +60,96 @@ class QualityModel:
     weight: tuple[float, ...]
     cut: float
 
-    def score(self, text: Column) -> Column:
-        """Quality from 0 to 1; the cut lies at ``KEEP_SCORE``."""
+    def total(self, features: Column) -> Column:
+        """The weighted sum of the features."""
         terms = F.zip_with(
-            F.zip_with(text_features(text), F.array(*map(F.lit, self.mean)), lambda x, m: x - m),
+            F.zip_with(features, F.array(*map(F.lit, self.mean)), lambda x, m: x - m),
             F.array(*map(F.lit, self.weight)), lambda x, w: x * w)
-        total = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+        return F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+
+    def score(self, text: Column) -> Column:
+        """Quality from 0 to 1; the cut lies at ``KEEP_SCORE``."""
         odds = float(np.log(KEEP_SCORE / (1 - KEEP_SCORE)))
-        return 1 / (1 + F.exp(-(total - self.cut + odds)))
+        return 1 / (1 + F.exp(-(self.total(text_features(text)) - self.cut + odds)))
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, partners: int = 8, ridge: float = 1e-3,
-              seed: int = 7) -> QualityModel:
-    """Fit scores so that good rows beat bad ones.
+@dataclass(frozen=True)
+class Sums:
+    """Per range of scores: number of documents, sum of features, sum of their products."""
+
+    n: np.ndarray
+    x: np.ndarray
+    xx: np.ndarray
+
+
+def sums_by_score(labelled: DataFrame, mean: np.ndarray, scale: np.ndarray,
+                  weight: np.ndarray) -> tuple[Sums, Sums]:
+    """Sums over the standardised features of the good and of the bad documents."""
+    row, column = np.triu_indices(N_FEATURES)
+    width = 1 + N_FEATURES + len(row)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for batch in batches:
+            x = (np.array(batch["features"].tolist(), float).reshape(-1, N_FEATURES) - mean) / scale
+            values = pd.DataFrame(np.column_stack([np.ones(len(x)), x, x[:, row] * x[:, column]]))
+            part = values.groupby([batch["good"].to_numpy(bool), np.floor(x @ weight * RANGES)]).sum()
+            total = part if total is None else total.add(part, fill_value=0)
+        if total is not None:
+            good, steps = (np.repeat(total.index.get_level_values(i), width) for i in (0, 1))
+            yield pd.DataFrame({"good": good, "step": steps, "place": np.tile(np.arange(width), len(total)),
+                                "value": total.to_numpy().ravel()})
+
+    found = (labelled.mapInPandas(run, "good boolean, step double, place int, value double")
+             .groupBy("good", "step", "place").agg(F.sum("value").alias("value")).toPandas()
+             .sort_values(["step", "place"]))
+
+    def side(good: bool) -> Sums:
+        values = found.loc[found["good"].astype(bool) == good, "value"].to_numpy(float).reshape(-1, width)
+        products = np.zeros((len(values), N_FEATURES, N_FEATURES))
+        products[:, row, column] = products[:, column, row] = values[:, 1 + N_FEATURES:]
+        return Sums(values[:, 0], values[:, 1:1 + N_FEATURES], products)
+    return side(True), side(False)
+
+
+def newton_step(good: Sums, bad: Sums, weight: np.ndarray, ridge: float) -> np.ndarray:
+    """The change of the weights that makes good documents beat bad ones more often, over all pairs."""
+    lead = (good.x @ weight / good.n)[:, None] - bad.x @ weight / bad.n
+    lost = 1 / (1 + np.exp(np.clip(lead, -30, 30)))
+    unsure = lost * (1 - lost)
+    pairs = good.n.sum() * bad.n.sum()
+    gradient = ((lost @ bad.n) @ good.x - (good.n @ lost) @ bad.x) / pairs
+    mixed = good.x.T @ unsure @ bad.x
+    curve = (np.tensordot(unsure @ bad.n, good.xx, 1) + np.tensordot(good.n @ unsure, bad.xx, 1)
+             - mixed - mixed.T) / pairs
+    return np.linalg.solve(curve + ridge * np.eye(len(weight)), gradient - ridge * weight)
+
+
+def fit_pairs(labelled: DataFrame, ridge: float = 1e-3) -> QualityModel:
+    """Fit scores so that the good rows of ``good, features`` beat the bad ones, every one of them.
 
-    Every row of the rarer class meets ``partners`` seeded rows of the other.
     With one class only, or no rows, every document scores the same and is kept.
+    Numbers are rounded between steps, so the order in which tasks end leaves no trace.
     """
-    width = features.shape[1]
-    if not good.any() or good.all():
-        return QualityModel((0.0,) * width, (0.0,) * width, 0.0)
-    mean, scale = features.mean(0), features.std(0) + 1e-9
-    x = (features - mean) / scale
-    rng = np.random.default_rng(seed)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    few, many = (worse, better) if len(worse) <= len(better) else (better, worse)
-    left = np.repeat(few, partners)
-    right = rng.choice(many, len(left))
-    won, lost = (right, left) if few is worse else (left, right)
-    difference = x[won] - x[lost]
-    weight = np.zeros(width)
+    zero, one = np.zeros(N_FEATURES), np.ones(N_FEATURES)
+    good, bad = sums_by_score(labelled, zero, one, zero)
+    if not len(good.n) or not len(bad.n):
+        return QualityModel((0.0,) * N_FEATURES, (0.0,) * N_FEATURES, 0.0)
+    n = good.n[0] + bad.n[0]
+    mean = np.round((good.x[0] + bad.x[0]) / n, 9)
+    scale = np.round(np.sqrt(np.maximum(np.diag(good.xx[0] + bad.xx[0]) / n - mean**2, 0)), 9)
+    scale[scale < 1e-4] = 1                    # a feature that never changes
+    weight = zero
     for _ in range(25):                        # Newton's method; it settles in about ten steps
-        p = 1 / (1 + np.exp(np.clip(difference @ weight, -30, 30)))
-        gradient = difference.T @ p / len(p) - ridge * weight
-        curve = (difference * (p * (1 - p))[:, None]).T @ difference / len(p)
-        weight += np.linalg.solve(curve + ridge * np.eye(width), gradient)
-    cut = float(np.quantile(x @ weight, (~good).mean()))
-    return QualityModel(tuple(mean.tolist()), tuple((weight / scale).tolist()), cut)
+        step = newton_step(*sums_by_score(labelled, mean, scale, weight), weight, ridge)
+        weight = np.round(weight + step, 9)
+        if np.abs(step).max() < 1e-3:
+            break
+    model = QualityModel(tuple(mean.tolist()), tuple((weight / scale).tolist()), 0.0)
+    totals = labelled.select(model.total(F.col("features")).alias("total"))
+    last = totals.agg(F.percentile_approx("total", float(bad.n[0] / n), 1_000_000)).first()[0]
+    after = totals.where(F.col("total") > last).agg(F.min("total")).first()[0]
+    return replace(model, cut=last if after is None else (last + after) / 2)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -98,19 +157,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> QualityModel:
-    """Learn from the labelled documents outside the held-out fifth.
+def train_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all labelled documents outside the held-out fifth.
 
-    At most ``max_labelled`` labelled documents, chosen by a hash of the id,
-    take part. Rows with a NULL label or id are left out.
+    Rows with a NULL label or id are left out.
     """
     known = (labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-             .select("doc_id", (F.col("quality") == 1).alias("good"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-            .select("good", text_features(F.col("text")).alias("features"))).toPandas()
-    features = np.array(rows["features"].tolist(), float).reshape(-1, N_FEATURES)
-    return fit_pairs(features, rows["good"].to_numpy(bool))
+             .select("doc_id", (F.col("quality") == 1).alias("good")))
+    return fit_pairs(staged(documents.select("doc_id", "text").join(known, "doc_id")
+                            .select("good", text_features(F.col("text")).alias("features")), "labelled-features"))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
