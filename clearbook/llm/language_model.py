@@ -1,14 +1,16 @@
 """Text probabilities: a byte-context model (PPM) beside a word-frequency baseline.
 
-The model predicts each byte from the three before it, by the counts of all
-training texts. A byte never seen in a context costs an escape (method C: the
-chance of something new is the share of distinct bytes among the counts), and the
-next shorter context decides, without the bytes that the longer one has ruled out.
-
-The context trie has a fixed size. Bytes are coded as one of the 62 most frequent
-bytes, the end of the text, or "another byte" followed by that byte's own code, so
-64 symbols and three levels of context give 64^4 entries. That table is worked
-out once with all escapes resolved, and scoring a byte is one lookup. The
+The model predicts each symbol from the three before it, by the counts of all
+training texts. A symbol never seen in a context costs an escape (method C: the
+chance of something new is the share of distinct symbols among the counts), and the
+next shorter context decides, without the symbols that the longer one has ruled out.
+
+The context trie has a fixed size and still tells all 256 bytes apart. The 59 most
+frequent bytes and the end of a text are one symbol each. Every other byte is two:
+one of four lead symbols, then its place in that lead's group. Both are predicted
+from their contexts and are context for what follows. So 64 symbols and three
+levels of context give 64^4 entries. That table is worked
+out once with all escapes resolved, and scoring a symbol is one lookup. The
 baseline's vocabulary grows with the corpus, so word counts stay distributed. The
 most frequent words, a bounded number, are looked up where a text is read; only the
 other words meet the counts in a join.
@@ -34,7 +36,8 @@ FREQUENT_WORDS = 200_000
 
 ORDER = 3
 SYMBOLS = 64
-OTHER, END = 62, 63
+#: Symbols below ``LEADS`` are single bytes; those from there to ``END`` lead a second symbol.
+LEADS, END = 59, 63
 #: Stands for the end of a text among its words; no word contains white space.
 END_WORD = b"\n"
 
@@ -44,10 +47,23 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def context_codes(text: bytes, symbol: np.ndarray) -> np.ndarray:
-    """For every byte and the end: its symbol and the three before it, as one number."""
-    coded = np.full(len(text) + 1 + ORDER, END, np.int32)      # texts start after an end
-    coded[ORDER:-1] = symbol[np.frombuffer(text, np.uint8)]
+def byte_symbols(frequency: np.ndarray) -> np.ndarray:
+    """The symbols of each byte, two columns; -1 in the second where one symbol is enough."""
+    order = np.argsort(-frequency, kind="stable")
+    out = np.full((256, 2), -1, np.int32)
+    out[order[:LEADS], 0] = np.arange(LEADS)
+    rest = np.arange(256 - LEADS)
+    group = -(-len(rest) // (END - LEADS))
+    out[order[LEADS:]] = np.column_stack([LEADS + rest // group, rest % group])
+    return out
+
+
+def context_codes(text: bytes, symbols: np.ndarray) -> np.ndarray:
+    """For every symbol of the text and the end: itself and the three before it, as one number."""
+    found = symbols[np.frombuffer(text, np.uint8)]
+    found = found[found >= 0]
+    coded = np.full(len(found) + 1 + ORDER, END, np.int32)     # texts start after an end
+    coded[ORDER:-1] = found
     out = coded[:-ORDER]
     for i in range(1, ORDER + 1):
         out = out * SYMBOLS + coded[i:len(coded) - ORDER + i]
@@ -77,8 +93,8 @@ def resolve_escapes(counts: np.ndarray) -> np.ndarray:
     return out.ravel()
 
 
-def train_contexts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbol of each byte, log10 chance of each byte as "another", and the context table."""
+def train_contexts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of each byte and the context table."""
     def totals(count, size: int) -> np.ndarray:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = np.zeros(size, np.int64)
@@ -96,18 +112,13 @@ def train_contexts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     def count_bytes(found: np.ndarray, text: bytes) -> None:
         found += np.bincount(np.frombuffer(text, np.uint8), minlength=256)
 
-    frequency = totals(count_bytes, 256)
-    order = np.argsort(-frequency, kind="stable")
-    symbol = np.full(256, OTHER, np.int32)
-    symbol[order[:OTHER]] = np.arange(OTHER)
-    rare = np.where(symbol == OTHER, frequency + 1, 0)
-    other = np.where(symbol == OTHER, np.log10(np.maximum(rare, 1) / rare.sum()), 0.0)
+    symbols = byte_symbols(totals(count_bytes, 256))
 
     def count_contexts(found: np.ndarray, text: bytes) -> None:
-        code, n = np.unique(context_codes(text, symbol), return_counts=True)
+        code, n = np.unique(context_codes(text, symbols), return_counts=True)
         found[code] += n
 
-    return symbol, other, resolve_escapes(totals(count_contexts, SYMBOLS**(ORDER + 1)))
+    return symbols, resolve_escapes(totals(count_contexts, SYMBOLS**(ORDER + 1)))
 
 
 def frequent_words(counts: DataFrame) -> DataFrame:
@@ -156,7 +167,7 @@ def score_texts(documents: DataFrame, is_held_out: Column) -> DataFrame:
         map(bytes, frequent["word"]), np.log10((frequent["c"].to_numpy(float) + 1) / everything).tolist())))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbol, other, table = model.value
+        symbols, table = model.value
         look_up = known_words.value.get
         end = np.log10((ends + 1) / everything)
         row = TaskContext.get().partitionId() << 33
@@ -169,8 +180,7 @@ def score_texts(documents: DataFrame, is_held_out: Column) -> DataFrame:
                     n = np.fromiter(found.values(), np.int64, len(found))
                     base = np.fromiter(map(look_up, found, repeat(np.nan)), float, len(found))
                     left = np.isnan(base)
-                    score = table[context_codes(text, symbol)].sum(dtype=float) + other[
-                        np.frombuffer(text, np.uint8)].sum()
+                    score = table[context_codes(text, symbols)].sum(dtype=float)
                     sums.append((row, n.sum() + 1, n[~left].sum() + (ends > 0),
                                  (n * base)[~left].sum() + end, score))
                     rest += compress(found, left)

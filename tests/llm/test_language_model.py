@@ -47,6 +47,21 @@ def test_scores_against_counts_by_hand(spark, monkeypatch, frequent):
     assert score_texts(documents.limit(0), F.lit(False)).count() == 0
 
 
+def test_rare_bytes_are_predicted_from_their_context(spark):
+    common = " ".join("".join(chr(c) for c in range(33, 127)) for _ in range(3))
+    texts = [common] * 3 + ["x\u00e9"] * 9 + ["y\u00e8"] * 9 + ["\u00e9m"] * 9 + ["\u00e8n"] * 9
+    asked = ["x\u00e9", "x\u00e8", "y\u00e8", "y\u00e9", "\u00e9m", "\u00e9n", "\u00e8n", "\u00e8m"]
+    documents = spark.createDataFrame(list(enumerate(asked + texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(documents, F.col("doc_id") < len(asked)).collect()}
+    assert all(score[i] > score[i + 1] + 0.5 for i in range(0, len(asked), 2))
+
+
+def test_every_byte_has_symbols_of_its_own():
+    symbols = language_model.byte_symbols(np.arange(256))
+    assert len({tuple(pair) for pair in symbols.tolist()}) == 256
+    assert symbols.max() < language_model.END and ((symbols[:, 0] < language_model.LEADS) == (symbols[:, 1] < 0)).all()
+
+
 def test_rows_of_one_id_are_scored_by_themselves(spark):
     texts = ["a b", "a b", "c d e", None, "a"]
     documents = spark.createDataFrame([(i, t) for i, t in zip((None, 1, 1, None, 2), texts)], "doc_id long, text string")
