@@ -71,14 +71,15 @@ def payment_amount_check(deliveries: DataFrame, orders: DataFrame, lines: DataFr
     """Settled payments whose gross differs from their order's line total.
 
     Order lines are first cut to the orders that have a payment (a semi-join
-    on ``order_id``), then summed; the sum reuses the semi-join's partitioning.
+    on ``order_id``), then summed. They are dealt by order before both: an order has
+    few lines, so sums kept while a file is read would hold nearly every order in it.
     """
     payments = (deliveries.where(F.col("record_type") == "Settled")
                 .withColumn("order_id", order_id_from_ref(F.col("order_ref")))
                 .where(F.col("order_id").isNotNull())
                 .join(orders.select("order_id"), "order_id", "left_semi")
                 .select("psp_ref", "order_id", "gross", "currency"))
-    totals = (lines.join(payments.select("order_id"), "order_id", "left_semi")
+    totals = (lines.select("order_id", "amount_total").repartition("order_id").join(payments.select("order_id"), "order_id", "left_semi")
               .groupBy("order_id").agg(F.sum("amount_total").alias("order_total")))
     return (payments.join(totals, "order_id", "left")
             .where(F.col("gross").isNull() | F.col("order_total").isNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clearbook.functions.columns import utc_date
@@ -34,6 +34,16 @@ def _rule_checks() -> list[tuple[str, Column]]:
     ]
 
 
+def _first(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """The first row of each window partition: the one with none before it.
+
+    Filtering on a row number would make every task sort its whole share of the
+    input before the shuffle, to drop the few later deliveries early.
+    """
+    return (rows.withColumn("_before", F.lag(F.lit(1)).over(order))
+            .where(F.col("_before").isNull()).drop("_before"))
+
+
 def latest_delivery(settlements: DataFrame) -> DataFrame:
     """One row per ``psp_ref``: its latest delivery (loaded_at, then report_file).
 
@@ -43,16 +53,14 @@ def latest_delivery(settlements: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("psp_ref").orderBy(F.col("loaded_at").desc_nulls_last(),
                                               F.col("report_file").desc_nulls_last())
-    return (settlements.withColumn("_pick", F.row_number().over(w))
-            .where(F.col("_pick") == 1)
-            .select(*SETTLEMENT_COLUMNS))
+    return _first(settlements, w).select(*SETTLEMENT_COLUMNS)
 
 
 def latest_fees(fees: DataFrame) -> DataFrame:
     """One row per ``fee_id``: its latest delivery (loaded_at, then report_file)."""
     last = Window.partitionBy("fee_id").orderBy(F.col("loaded_at").desc_nulls_last(),
                                                 F.col("report_file").desc_nulls_last())
-    return fees.withColumn("_pick", F.row_number().over(last)).where("_pick = 1").drop("_pick")
+    return _first(fees, last)
 
 
 def with_validation(deliveries: DataFrame) -> DataFrame:
