@@ -8,6 +8,7 @@ two tiers:
 * other pieces start as single bytes in a linked list, and a heap hands out the
   neighbours to merge, lowest rank first.
 
+Decoding looks up the tokens of many ids at a time and joins them text by text.
 The vocabulary (about 50 thousand entries) is read once and broadcast.
 """
 
@@ -16,10 +17,14 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +35,15 @@ from clearbook.llm.words import mix64
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+#: Rows decoded at a time, which bounds the memory.
+DECODED_ROWS = 500
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file with their ids."""
+    with open(path, "rb") as lines:
+        pairs = [line.split() for line in lines if line.strip()]
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
 class MinimalPerfectHash:
@@ -80,31 +94,31 @@ class BytePairVocabulary:
         self.index = MinimalPerfectHash(keys)
         order = np.argsort(self.index.lookup(keys))
         self.tokens = [tokens[i] for i in order]
-        self.ids = np.array([ranks[t] for t in self.tokens], np.int64)
-        self.by_id = {i: t for t, i in ranks.items()}
+        self.ids = [np.int32(ranks[t]).tobytes() for t in self.tokens]
         self.remembered = remembered
-        self.merged: dict[bytes, list[int]] = {}
+        self.merged: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> BytePairVocabulary:
-        with open(path, "rb") as lines:
-            pairs = [line.split() for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
+        return cls(read_ranks(path))
 
     @staticmethod
     def _keys(pieces: list[bytes]) -> np.ndarray:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of every piece: whole tokens by the hash, the rest by merging."""
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of every piece: whole tokens by the hash, the rest by merging.
+
+        The ids of a piece are 32-bit integers in a row, which take far less memory than a list.
+        """
         out = []
         for piece, at in zip(pieces, self.index.lookup(self._keys(pieces)).tolist()):
             if at >= 0 and self.tokens[at] == piece:
-                out.append([int(self.ids[at])])
+                out.append(self.ids[at])
                 continue
             ids = self.merged.get(piece)
             if ids is None:
-                ids = self.merge(piece)
+                ids = array("i", self.merge(piece)).tobytes()
                 if len(self.merged) < self.remembered and len(piece) < 100:
                     self.merged[piece] = ids
             out.append(ids)
@@ -149,29 +163,23 @@ def _encoder(vocabulary, pattern: str, batch_chars: int):
         for batch in batches:
             start = 0
             texts = batch.column("text")
-            sizes = np.cumsum([len(t.as_py() or "") for t in texts]) if len(texts) else []
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(), dtype=np.int64)
             while start < len(texts):       # a few million characters at a time bound the memory
                 done = sizes[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(sizes, done + batch_chars, "right")))
-                seen: dict[str, int] = {}
+                seen: dict[str, int] = defaultdict(count().__next__)    # numbers the distinct pieces
                 docs = []
-                for text in texts.slice(start, stop - start).to_pylist():
-                    pieces = split.findall(text or "")
-                    docs.append(np.fromiter((seen.setdefault(p, len(seen)) for p in pieces),
-                                            np.int64, len(pieces)))
+                for text in texts.slice(start, stop - start):
+                    pieces = split.findall(text.as_py() or "")
+                    docs.append(np.fromiter(map(seen.__getitem__, pieces), np.int32, len(pieces)))
                 coded = vocab.encode_pieces([p.encode() for p in seen])
-                length = np.fromiter(map(len, coded), np.int64, len(coded))
-                first = np.cumsum(length) - length
-                flat = np.fromiter((i for ids in coded for i in ids), np.int32, int(length.sum()))
-                used = np.concatenate([*docs, np.empty(0, np.int64)])
-                n = length[used]
-                ends = np.cumsum(n)
-                ids = flat[np.repeat(first[used] - (ends - n), n) + np.arange(n.sum())]
-                per_doc = np.concatenate([[0], ends])[np.cumsum([0, *map(len, docs)])]
+                ends = np.cumsum([0, *map(len, coded)], dtype=np.int32) // 4
+                flat = np.frombuffer(b"".join(coded), np.int32)
+                ids = pa.ListArray.from_arrays(ends, flat).take(pa.array(np.concatenate(docs)))
+                per_doc = ids.offsets.take(pa.array(np.cumsum([0, *map(len, docs)])))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, stop - start),
-                     pa.ListArray.from_arrays(pa.array(per_doc, pa.int32()), pa.array(ids))],
-                    ["doc_id", "ids"])
+                     pa.ListArray.from_arrays(per_doc, ids.values)], ["doc_id", "ids"])
                 start = stop
     return encode
 
@@ -191,25 +199,34 @@ def bpe_encode(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTER
         _encoder(vocabulary, pattern, batch_chars), f"doc_id {id_type}, ids array<int>")
 
 
+def _decoder(tokens):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(tokens.value, pa.binary())
+        for batch in batches:
+            for start in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                ids = part.column("ids")
+                found = known.take(ids.flatten())
+                if found.null_count:
+                    raise ValueError("an id is not in the vocabulary")
+                length = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                texts = pc.binary_join(pa.ListArray.from_arrays(ends, found), b"")
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), ids, texts], ["doc_id", "ids", "decoded"])
+    return decode
+
+
 def bpe_decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` (``doc_id, ids``) with ``decoded``, the bytes that its ids stand for.
 
     NULL ids decode to no bytes. An id outside the vocabulary is an error.
     """
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(
-        BytePairVocabulary.from_file(rank_file))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary.value.by_id.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(token, ids.as_py() or [])) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())],
-                ["doc_id", "ids", "decoded"])
-
+    by_id = {i: token for token, i in read_ranks(rank_file).items()}
+    tokens = encoded.sparkSession.sparkContext.broadcast([by_id.get(i) for i in range(max(by_id) + 1)])
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(
-        decode, f"doc_id {id_type}, ids array<int>, decoded binary")
+        _decoder(tokens), f"doc_id {id_type}, ids array<int>, decoded binary")
 
 
 def bpe_round_trip(documents: DataFrame, rank_file: str) -> DataFrame:

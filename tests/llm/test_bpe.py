@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 import tiktoken
+from pyspark.errors import PythonException
 
-from clearbook.llm.bpe import (SPLIT_PATTERN, BytePairVocabulary, MinimalPerfectHash, bpe_decode,
-                               bpe_encode)
+from clearbook.llm.bpe import (SPLIT_PATTERN, BytePairVocabulary, MinimalPerfectHash, _decoder, bpe_decode,
+                               bpe_encode, read_ranks)
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -38,6 +44,28 @@ def test_ids_match_the_library_and_decode_to_the_text(spark):
         assert bytes(row.decoded).decode() == whole
 
 
+def test_null_ids_decode_to_no_bytes_and_unknown_ids_fail(spark):
+    encoded = spark.createDataFrame([(i, None if i % 3 else [i % 256]) for i in range(2_000)], "doc_id long, ids array<int>")
+    by_id = {i: token for token, i in read_ranks(RANKS).items()}
+    for row in bpe_decode(encoded.coalesce(1), RANKS).collect():
+        assert bytes(row.decoded) == (b"" if row.doc_id % 3 else by_id[row.doc_id % 256])
+        assert row.ids == (None if row.doc_id % 3 else [row.doc_id % 256])
+    for unknown in (-1, len(by_id), 2**31 - 1):
+        with pytest.raises(PythonException):
+            bpe_decode(encoded.selectExpr("doc_id", f"array({unknown}) ids"), RANKS).collect()
+
+
+def test_decoding_memory_does_not_follow_the_number_of_rows():
+    tokens = SimpleNamespace(value=[bytes([i]) * 6 for i in range(256)])
+    ids = pa.array([[i % 256] * 1_000 for i in range(5_000)], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5_000)), ids], ["doc_id", "ids"])
+    tracemalloc.start()
+    size = sum(pc.sum(pc.binary_length(part.column("decoded"))).as_py() for part in _decoder(tokens)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size == 30_000_000 and peak < 2_000_000
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert bpe_decode(bpe_encode(empty, RANKS), RANKS).count() == 0
