@@ -15,7 +15,7 @@ the documents in each narrow range of scores, and these reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -40,16 +40,20 @@ N_FEATURES = 2 * (len(SHARES) + 1) + 2
 RANGES = 16
 
 
-def text_features(text: Column) -> Column:
-    """Features of a text as an array of finite numbers; an empty text has them too."""
+def feature_columns(text: Column) -> list[Column]:
+    """Features of a text as finite numbers; an empty text has them too."""
     text = F.coalesce(text, F.lit(""))
     length = F.char_length(text)
     tokens = F.split(text, WHITE_SPACE)
     shares = [(length - F.char_length(F.regexp_replace(text, pattern, ""))) / (length + 1)
               for pattern in SHARES.values()]
     shares.append(1 - F.size(F.array_distinct(tokens)) / F.size(tokens))
-    return F.array(*shares, *[F.sqrt(x) for x in shares],
-                   F.log1p(length / F.size(tokens)), F.log1p(length))
+    return [*shares, *[F.sqrt(x) for x in shares], F.log1p(length / F.size(tokens)), F.log1p(length)]
+
+
+def text_features(text: Column) -> Column:
+    """The features of a text as an array."""
+    return F.array(*feature_columns(text))
 
 
 @dataclass(frozen=True)
@@ -60,17 +64,17 @@ class QualityModel:
     weight: tuple[float, ...]
     cut: float
 
-    def total(self, features: Column) -> Column:
-        """The weighted sum of the features."""
-        terms = F.zip_with(
-            F.zip_with(features, F.array(*map(F.lit, self.mean)), lambda x, m: x - m),
-            F.array(*map(F.lit, self.weight)), lambda x, w: x * w)
-        return F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+    def total(self, features: Iterable[Column]) -> Column:
+        """The weighted sum of the features.
+
+        A plain sum, since functions over arrays would work out again what features share.
+        """
+        return sum(((x - m) * w for x, m, w in zip(features, self.mean, self.weight)), F.lit(0.0))
 
     def score(self, text: Column) -> Column:
         """Quality from 0 to 1; the cut lies at ``KEEP_SCORE``."""
         odds = float(np.log(KEEP_SCORE / (1 - KEEP_SCORE)))
-        return 1 / (1 + F.exp(-(self.total(text_features(text)) - self.cut + odds)))
+        return 1 / (1 + F.exp(-(self.total(feature_columns(text)) - self.cut + odds)))
 
 
 @dataclass(frozen=True)
@@ -146,7 +150,7 @@ def fit_pairs(labelled: DataFrame, ridge: float = 1e-3) -> QualityModel:
         if np.abs(step).max() < 1e-3:
             break
     model = QualityModel(tuple(mean.tolist()), tuple((weight / scale).tolist()), 0.0)
-    totals = labelled.select(model.total(F.col("features")).alias("total"))
+    totals = labelled.select(model.total(F.col("features")[i] for i in range(N_FEATURES)).alias("total"))
     last = totals.agg(F.percentile_approx("total", float(bad.n[0] / n), 1_000_000)).first()[0]
     after = totals.where(F.col("total") > last).agg(F.min("total")).first()[0]
     return replace(model, cut=last if after is None else (last + after) / 2)
@@ -157,15 +161,24 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def labelled_features(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``good, features`` of the labelled documents outside the held-out fifth.
+
+    Features are worked out before labels are joined, so that no text is shuffled.
+    """
+    known = (labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
+             .select("doc_id", (F.col("quality") == 1).alias("good")))
+    return (documents.where(~held_out(F.col("doc_id")))
+            .select("doc_id", text_features(F.col("text")).alias("features"))
+            .join(known, "doc_id").select("good", "features"))
+
+
 def train_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from all labelled documents outside the held-out fifth.
 
     Rows with a NULL label or id are left out.
     """
-    known = (labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-             .select("doc_id", (F.col("quality") == 1).alias("good")))
-    return fit_pairs(staged(documents.select("doc_id", "text").join(known, "doc_id")
-                            .select("good", text_features(F.col("text")).alias("features")), "labelled-features"))
+    return fit_pairs(staged(labelled_features(documents, labels), "labelled-features"))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

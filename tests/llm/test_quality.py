@@ -7,7 +7,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from clearbook.llm.quality import drop_low_quality, held_out, score_quality, text_features, train_quality
+from clearbook.llm.quality import (drop_low_quality, held_out, labelled_features, score_quality, text_features,
+                                   train_quality)
 
 
 def corpus(spark, n=400):
@@ -74,6 +75,19 @@ def test_every_labelled_document_counts_for_the_cut(spark):
     assert abs(rejected - bad) <= 5            # texts of equal scores fall on one side
 
 
+def test_texts_are_not_shuffled_to_their_labels(spark, tmp_path):
+    documents, labels, _ = corpus(spark, 40)
+    documents.write.parquet(f"{tmp_path}/documents")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        features = labelled_features(spark.read.parquet(f"{tmp_path}/documents"), labels)
+        plan = features._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "text#" in plan and "text#" not in plan[:plan.index("Exchange")]
+
+
 def test_odd_rows_and_missing_labels(spark):
     odd = spark.createDataFrame([(None, "a b", 1), (1, None, 2), (2, "", 3), (2, "", 3), (3, "x" * 99_999, 4)],
                                 "doc_id long, text string, quality int")
