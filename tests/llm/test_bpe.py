@@ -66,6 +66,18 @@ def test_decoding_memory_does_not_follow_the_number_of_rows():
     assert size == 30_000_000 and peak < 2_000_000
 
 
+def test_remembered_pieces_take_few_bytes_for_an_id():
+    vocabulary = BytePairVocabulary.from_file(RANKS)
+    rng = random.Random(8)
+    pieces = [rng.randbytes(32).hex().encode() for _ in range(3_000)]
+    n_ids = sum(len(vocabulary.merge(piece)) for piece in pieces)
+    tracemalloc.start()
+    vocabulary.encode_pieces(pieces)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(vocabulary.merged) == len(pieces) and kept < 6 * n_ids + 110 * len(pieces)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert bpe_decode(bpe_encode(empty, RANKS), RANKS).count() == 0
