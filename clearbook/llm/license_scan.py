@@ -5,7 +5,8 @@ MinHash. Documents in which a window of about a known text's length shares a val
 text's sketch are candidates. One common value is enough (bands of one row). Where 80 % of a
 text is there, it shares at least 35 % of the runs of such a window, and all ``HASHES`` values
 differ in one of 30,000 cases only. Texts of less than two blocks of runs have windows of
-one run and can't be missed.
+one run and can't be missed. A window can only share a value with a sketch if it holds the word
+run that gave it, so documents without any of those few runs need no sketches.
 
 The runs of a candidate then meet those of the retrieved texts in a join, so the share of a
 text that a stretch of the document holds is counted exactly. The stretches overlap and
@@ -19,18 +20,16 @@ its version number.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from importlib.resources import files
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from clearbook.functions.columns import bounded_broadcast
-from clearbook.llm.words import WordHashes, folded_bytes, lower_ascii, mix64
+from clearbook.llm.words import folded_bytes, lower_ascii, mix64
 
 #: Short notices by license identifier.
 NOTICES = {
@@ -46,7 +45,8 @@ BLOCK = 16
 SPREAD = 1.5
 
 _WORD = re.compile(r"[^\W_]+")
-_FUNCTIONS = mix64(np.arange(1, HASHES + 1, dtype=np.uint64))
+#: Numbers and hashes have 63 bits, so that they sort alike as signed and as unsigned integers.
+_FUNCTIONS = mix64(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(1)
 
 
 def _shingles(text: Column) -> Column:
@@ -63,14 +63,16 @@ def _shingles(text: Column) -> Column:
     return F.transform(F.array(tokens), runs)[0]
 
 
-def run_hashes(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Hashes of the runs of ``SHINGLE`` words in order."""
-    words = " ".join(_WORD.findall(folded_bytes(text).decode("utf-8", "replace"))).encode().split(b" ")
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    out = np.zeros(max(0, len(h) - SHINGLE + 1), np.uint64)
-    for i in range(SHINGLE if len(out) else 0):
-        out = mix64(out * np.uint64(0x9E3779B97F4A7C15) + h[i:i + len(out)])
-    return out
+def _hashed_runs(text: Column) -> Column:
+    """Hashes of the runs of ``text`` in order."""
+    return F.transform(_shingles(text), lambda run: F.shiftrightunsigned(F.xxhash64(run), 1))
+
+
+def run_hashes(text: str | None) -> np.ndarray:
+    """The values of ``_hashed_runs`` for one text."""
+    words = _WORD.findall(folded_bytes(text).decode("utf-8", "replace"))
+    return np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + SHINGLE]), 42) >> 1
+                     for i in range(len(words) - SHINGLE + 1)], np.uint64)
 
 
 def block_minima(runs: np.ndarray) -> np.ndarray:
@@ -104,34 +106,71 @@ def window_lengths(lengths: Iterable[int]) -> list[tuple[int, int]]:
     return windows
 
 
+def text_sketches(known: Iterable[str]) -> tuple[list[np.ndarray], np.ndarray, list[tuple[int, int]]]:
+    """The sketch of each known text, the runs that gave their values, and the windows to compare."""
+    runs = [run_hashes(text) for text in known]
+    long = [len(r) >= 2 * BLOCK for r in runs]
+    sketches = [block_minima(r).min(1) if is_long else r for r, is_long in zip(runs, long)]
+    sources = [s ^ _FUNCTIONS if is_long else s for s, is_long in zip(sketches, long)]
+    return (sketches, np.unique(np.concatenate([np.empty(0, np.uint64), *sources])),
+            window_lengths(len(r) for r, is_long in zip(runs, long) if is_long))
+
+
 def text_finder(known: Iterable[str]) -> Callable[[str | None], list[int]]:
-    """A function from a document's text to the numbers of the known texts that it may hold."""
-    hashes = WordHashes()
-    runs = [run_hashes(text, hashes) for text in known]
-    windows = window_lengths(len(r) for r in runs if len(r) >= 2 * BLOCK)
-    sketches = [r if len(r) < 2 * BLOCK else block_minima(r).min(1) for r in runs]
-    every = np.unique(np.concatenate([np.empty(0, np.uint64), *sketches]))
+    """A function from one text to the numbers of the known texts that it may hold.
+
+    It finds the same as ``candidates`` and needs no Spark session.
+    """
+    sketches, _, windows = text_sketches(known)
 
     def find(text: str | None) -> list[int]:
-        document = run_hashes(text, hashes)
-        if not len(document) or not len(every):
+        document = run_hashes(text)
+        if not len(document):
             return []
         minima = block_minima(document)
         values = np.concatenate([document, *[window_minima(minima, *w).ravel() for w in windows]])
-        shared = values[every[np.minimum(np.searchsorted(every, values), len(every) - 1)] == values]
-        return [i for i, sketch in enumerate(sketches) if np.isin(sketch, shared).any()] if len(shared) else []
+        return [i for i, sketch in enumerate(sketches) if np.isin(sketch, values).any()]
     return find
 
 
+def _longs(values: np.ndarray) -> Column:
+    return F.lit(values.astype(np.int64))
+
+
+def _window_values(runs: Column, windows: list[tuple[int, int]]) -> Column:
+    """The values of the sketches of all windows of a document's runs, and the runs themselves."""
+    def minima(values: Column, length: int, step: int, of: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(values), F.lit(step)),
+                           lambda start: F.array_min(of(F.slice(values, start, length))))
+
+    def blocks(number: Column) -> Column:
+        return minima(runs, BLOCK, BLOCK, lambda part: F.transform(part, lambda run: run.bitwiseXOR(number)))
+
+    def sketches(smallest: Column) -> Column:
+        return F.concat(*[minima(smallest, length, step, lambda part: part) for length, step in windows])
+
+    if not windows:
+        return runs
+    return F.concat(runs, F.flatten(F.transform(F.transform(_longs(_FUNCTIONS), blocks), sketches)))
+
+
 def candidates(documents: DataFrame, known: list[str]) -> DataFrame:
     """``doc_id, text, found`` of the documents that may hold a known text, with those texts' numbers."""
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = text_finder(known)
-        for batch in batches:
-            found = pa.array([find(text.as_py()) for text in batch.column("text")], pa.list_(pa.int32()))
-            yield batch.append_column("found", found).filter(pa.compute.greater(pa.compute.list_value_length(found), 0))
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(search, StructType([*texts.schema]).add("found", ArrayType(IntegerType())))
+    sketches, sources, windows = text_sketches(known)
+    numbers = F.lit(np.arange(len(sketches), dtype=np.int32))
+    by_number = F.array(*map(_longs, sketches)).cast("array<array<bigint>>")
+    every = _longs(np.unique(np.concatenate([np.empty(0, np.uint64), *sketches])))
+
+    def search(runs: Column) -> Column:
+        shared = F.array(F.array_intersect(_window_values(runs, windows), every))
+        found = F.transform(shared, lambda values: F.filter(
+            numbers, lambda i: F.arrays_overlap(F.get(by_number, i), values)))[0]
+        return F.when(F.arrays_overlap(runs, _longs(sources)), found)
+
+    # The outer transforms bind what is used more than once, so that it is worked out once.
+    found = F.transform(F.array(_hashed_runs(F.col("text"))), search)[0]
+    return (documents.select("doc_id", F.col("text").cast("string").alias("text"))
+            .withColumn("found", found).where(F.size("found") > 0))
 
 
 def known_texts() -> list[tuple[str, str]]:

@@ -6,8 +6,8 @@ import random
 
 import numpy as np
 
-from clearbook.llm.license_scan import (BLOCK, NOTICES, block_minima, known_texts, scan_licenses, text_finder,
-                                        window_minima)
+from clearbook.llm.license_scan import (BLOCK, NOTICES, block_minima, candidates, known_texts, scan_licenses,
+                                        text_finder, window_minima)
 
 
 def test_planted_notices_are_found_at_their_place(spark):
@@ -56,3 +56,20 @@ def test_partial_texts_are_retrieved_anywhere_in_a_document():
             assert number in find(" ".join(before + kept + after))
     assert find(None) == find("") == find("four words only here") == find("w " * 5_000) == []
     assert text_finder([])("any text of five words") == []
+
+
+def test_tables_are_searched_without_python_workers(spark):
+    rng, known = random.Random(7), [text for _, text in known_texts()]
+    find, rows = text_finder(known), [(-1, None), (-2, ""), (-3, "four words only here"), (-4, "w " * 500)]
+    for i in range(60):
+        words = rng.choice(known).split()
+        start = rng.randrange(len(words))
+        before, after = ([f"w{rng.random()}" for _ in range(rng.randrange(300))] for _ in range(2))
+        rows.append((i, " ".join(before + words[start:start + rng.randrange(5, 600)] + after)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.found for r in candidates(documents, known).collect()}
+    assert found == {i: numbers for i, text in rows if (numbers := find(text))}
+    assert 10 < len(found) < 60
+    assert candidates(documents, []).count() == 0
+    plan = scan_licenses(documents)._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
